@@ -66,10 +66,15 @@ def number_history(
     block_rows: int = DEFAULT_BLOCK_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    extra: Mapping[str, tuple[Column, int]] | None = None,
 ) -> DataFrame:
-    """Kept rows with ``pos`` and the raw lags requested in ``depths`` (signal -> depth)."""
+    """Kept rows with ``pos`` and the raw lags requested in ``depths`` (signal -> depth).
+
+    ``extra`` adds lags of other expressions: name -> (expression, depth).
+    """
     exprs = signal_expressions()
     lag_specs = {name: (exprs[name], d) for name, d in (depths or {}).items() if d > 0}
+    lag_specs.update(dict(extra or {}))
     ranked = kept.withColumn(SRC_RANK, F.when(F.col("source") == TRAIN, 0).when(F.col("source") == SCORE, 1).otherwise(2))
     out = positions_and_lags(
         ranked,

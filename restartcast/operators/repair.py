@@ -29,8 +29,17 @@ def marker_patches(fixes: DataFrame) -> DataFrame:
     return ends.groupBy(ENTITY, DATE).agg(F.max("patch_to").alias("patch_to"))
 
 
-def repair_markers(train: DataFrame, fixes: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Apply the corrections to a training panel; columns and row count are unchanged."""
+def repair_markers(
+    train: DataFrame,
+    fixes: DataFrame,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    flag_changes: bool = False,
+) -> DataFrame:
+    """Apply the corrections to a training panel; columns and row count are unchanged.
+
+    With ``flag_changes`` a boolean column ``repaired`` tells whether the row's
+    var16 or var27 changed.
+    """
     patch = broadcast_if_small(marker_patches(fixes), broadcast_rows).alias("p")
     t = train.alias("t")
     joined = t.join(patch, (F.col(f"t.{ENTITY}") == F.col(f"p.{ENTITY}")) & (F.col(f"t.{DATE}") == F.col(f"p.{DATE}")), "left")
@@ -45,4 +54,7 @@ def repair_markers(train: DataFrame, fixes: DataFrame, broadcast_rows: int = DEF
             out.append(new_kind.cast("int").alias(KIND))
         else:
             out.append(F.col(f"t.{c}").alias(c))
+    if flag_changes:
+        changed = ~new_flag.eqNullSafe(F.col(f"t.{FLAG}")) | ~new_kind.eqNullSafe(F.col(f"t.{KIND}"))
+        out.append(changed.alias("repaired"))
     return joined.select(*out)
