@@ -48,3 +48,34 @@ def reliable_checkpoint(df, eager: bool = True):
     """Cut a DataFrame's lineage by writing it to the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of the session.
+
+    Zips the installed package into a fresh private folder and adds it with
+    ``addPyFile``, once per SparkContext.  Clusters usually ship it with
+    ``spark-submit --py-files`` instead; this covers notebooks and local runs
+    started from another working directory.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc)
+    if key in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg)
+    target = os.path.join(tempfile.mkdtemp(prefix="restartcast-pkg-"), "restartcast.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
