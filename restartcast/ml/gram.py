@@ -96,6 +96,10 @@ def _tree_sum(partials: DataFrame) -> dict[int, np.ndarray]:
     return rdd.treeAggregate({}, seq, comb, depth=2)
 
 
+# Budget for the moment matrices one task returns in a pass.
+MOMENT_BYTES = 32 << 20
+
+
 def grouped_moments(
     df: DataFrame,
     group_col: str,
@@ -104,8 +108,24 @@ def grouped_moments(
     features: str = "features",
     label: str = "label",
 ) -> dict[int, tuple[np.ndarray, np.ndarray, float, float]]:
-    """Per training set g: ``(P'P, P'y, y'y, n)`` for the design ``designs[g]``."""
+    """Per training set g: ``(P'P, P'y, y'y, n)`` for the design ``designs[g]``.
+
+    Groups are taken in chunks whose moment matrices fit ``MOMENT_BYTES`` per
+    task result, so wide designs (the polynomial map has 946 columns) over
+    many training sets never build one oversized result; each chunk is one
+    pass over the rows of its groups.
+    """
     designs = dict(designs)
+    widest = max((dz.width for dz in designs.values()), default=1)
+    per_pass = max(1, MOMENT_BYTES // (8 * (widest * widest + widest + 2)))
+    keys = sorted(designs)
+    if len(keys) > per_pass:
+        out: dict = {}
+        for start in range(0, len(keys), per_pass):
+            chunk = keys[start : start + per_pass]
+            sub = df.where(F.col(group_col).isin(chunk))
+            out.update(grouped_moments(sub, group_col, {k: designs[k] for k in chunk}, d, features, label))
+        return out
 
     def partial(batches):
         acc: dict[int, np.ndarray] = {}

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restartcast.ml import ensembles as E
-from restartcast.ml.boosting import BoostParams, boost, boost_predict
+from restartcast.ml.boosting import BoostParams
 from restartcast.ml.folds import kfold_contiguous, kfold_shuffled
 from restartcast.ml.metrics import mape
 from restartcast.ml.models import D, ElasticNet, Huber, KernelRidge, Lasso, coefficient_rows
@@ -126,7 +126,7 @@ def kfold_shuffled_query(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- single fits on all training rows
 
-_ALL = 0
+_ALL = 200
 
 
 def _all_rows(spark, folder) -> DataFrame:
@@ -134,14 +134,23 @@ def _all_rows(spark, folder) -> DataFrame:
 
 
 def _fit_all(spark, folder, model):
+    """Model fitted on all complete training events.
+
+    Boosted trees come from the run's joint fit (see ``_joint_fits``), so one
+    boosting pass serves every query; Gram models are cheap and fitted alone.
+    """
+    if isinstance(model, E.BoostedTrees):
+        _, fits, _ = _joint_fits(spark, folder)
+        return fits
+
     def build():
-        return E.fit_groups(_all_rows(spark, folder), [_ALL], [model]).fitted[model.name]
+        return E.fit_groups(_all_rows(spark, folder), [_ALL], [model])
 
     return _memo(spark, folder, f"all:{model.name}", build)
 
 
 def _coefficients(spark, folder, model) -> DataFrame:
-    fitted = _fit_all(spark, folder, model)
+    fitted = _fit_all(spark, folder, model).fitted[model.name]
     return spark.createDataFrame(coefficient_rows(fitted, _ALL, FEATURES), "term string, coefficient double")
 
 
@@ -161,12 +170,9 @@ def huber_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _predict_all(spark, folder, model) -> DataFrame:
-    fitted = _fit_all(spark, folder, model)
+    fits = _fit_all(spark, folder, model)
     rows = complete_rows(spark, folder).withColumn("group", F.lit(_ALL))
-    if isinstance(model, E.BoostedTrees):
-        pred = boost_predict(fitted, "group", model_map={_ALL: 0})
-    else:
-        pred = model.predict(fitted, rows, "group", D)
+    pred = fits.predict(model.name, model, rows, "group")
     return rows.select(*KEYS, "split", pred.alias("prediction"))
 
 
@@ -182,12 +188,7 @@ def boosted_trees_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def average_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     """The five base models' log predictions and their unweighted mean for every complete event."""
-    models = E.base_models(boost_params())
-
-    def build():
-        return E.fit_groups(_all_rows(spark, folder), [_ALL], models)
-
-    fits = _memo(spark, folder, "all:base", build)
+    models, fits, _ = _joint_fits(spark, folder)
     rows = complete_rows(spark, folder).withColumn("group", F.lit(_ALL))
     out = E.predict_groups(fits, models, rows)
     names = ["lasso", "elastic_net", "kernel_ridge", "huber", "boosted_trees"]
@@ -196,8 +197,8 @@ def average_ensemble(spark: SparkSession, folder: str) -> DataFrame:
 
 def importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Split counts and gain shares per feature of boosted trees fitted on all training events."""
-    res = _fit_all(spark, folder, E.BoostedTrees(boost_params()))
-    splits, gains = res.importance(0, D)
+    fits = _fit_all(spark, folder, E.BoostedTrees(boost_params()))
+    splits, gains = fits.fitted["boosted_trees"].importance(fits.groups.index(_ALL), D)
     total = gains.sum()
     share = 100.0 * gains / total if total > 0 else np.zeros(D)
     order = sorted(range(D), key=lambda j: (-splits[j], FEATURES[j]))
@@ -279,40 +280,33 @@ def _groups(scopes: list[int]) -> list[int]:
     return [s * 10 + i for s in scopes for i in range(K)]
 
 
-def _joint_fits(spark, folder, scopes_nested: bool, with_final: bool, with_cv: bool):
-    """One fit of all base-model groups a run needs: contiguous CV folds (ids 100..104), nested
-    stack groups (outer o: o*10 + i) and the final stack (90..94)."""
-    tag = f"joint:{scopes_nested}:{with_final}:{with_cv}"
+def _joint_fits(spark, folder):
+    """One fit of every base-model group a run needs, in shared passes.
+
+    Groups: nested stack (outer fold o, inner fold i: o*10 + i), final stack
+    (90..94), contiguous cross-validation (100..104) and all training events
+    (200).  Boosting costs the same number of Spark jobs for one group as for
+    all of them, so every model query of a session reuses this single fit.
+    Returns ``(models, fits, [nested layout, final layout])``.
+    """
 
     def build():
         models = E.base_models(boost_params())
         train = training_rows(spark, folder)
-        layouts = []
-        if scopes_nested:
-            layouts.append(_stack_layout(spark, folder, True))
-        if with_final:
-            layouts.append(_stack_layout(spark, folder, False))
-        sets = None
-        for lay in layouts:
-            s = _scope_sets(lay)
-            sets = s if sets is None else sets.unionByName(s)
-        groups = []
-        if scopes_nested:
-            groups += _groups(list(range(K)))
-        if with_final:
-            groups += _groups([_FINAL_SCOPE])
-        if with_cv:
-            groups += [100 + f for f in range(K)]
-            cvs = contiguous_folds(spark, folder).select(
-                *ROW_KEY, F.transform(E.cv_sets("fold", K), lambda g: g + 100).alias("sets")
-            )
-            sets = cvs if sets is None else sets.unionByName(cvs)
+        layouts = [_stack_layout(spark, folder, True), _stack_layout(spark, folder, False)]
+        sets = _scope_sets(layouts[0]).unionByName(_scope_sets(layouts[1]))
+        cvs = contiguous_folds(spark, folder).select(
+            *ROW_KEY, F.transform(E.cv_sets("fold", K), lambda g: g + 100).alias("sets")
+        )
+        every = train.select(*ROW_KEY, F.array(F.lit(_ALL)).alias("sets"))
+        sets = sets.unionByName(cvs).unionByName(every)
         sets = sets.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("sets")).alias("sets"))
+        groups = _groups(list(range(K))) + _groups([_FINAL_SCOPE]) + [100 + f for f in range(K)] + [_ALL]
         tr = reliable_checkpoint(train.join(sets, ROW_KEY))
         fits = E.fit_groups(tr, groups, models)
         return models, fits, layouts
 
-    return _memo(spark, folder, tag, build)
+    return _memo(spark, folder, "joint", build)
 
 
 def _oof(spark, folder, models, fits, layout: DataFrame) -> DataFrame:
@@ -344,8 +338,8 @@ def _stack_predict(meta, meta_fitted, meta_rows: DataFrame) -> DataFrame:
 
 def _final_stack(spark, folder):
     def build():
-        models, fits, layouts = _joint_fits(spark, folder, False, True, False)
-        layout = layouts[0]
+        models, fits, layouts = _joint_fits(spark, folder)
+        layout = layouts[1]
         oof = reliable_checkpoint(_oof(spark, folder, models, fits, layout))
         meta, mf = _meta_fit(oof, [_FINAL_SCOPE])
         return models, fits, layout, oof, meta, mf
@@ -409,9 +403,9 @@ def stacked_fit_and_score(spark: SparkSession, folder: str) -> DataFrame:
     return tests.join(scores, ROW_KEY, "left").select(*KEYS, "prediction")
 
 
-def _nested_predictions(spark, folder, with_final: bool) -> DataFrame:
+def _nested_predictions(spark, folder) -> DataFrame:
     """Held-out log predictions of the stack in each contiguous fold, from inner folds of the other four."""
-    models, fits, layouts = _joint_fits(spark, folder, True, with_final, True)
+    models, fits, layouts = _joint_fits(spark, folder)
     nested = layouts[0]
     oof = _oof(spark, folder, models, fits, nested)
     meta, mf = _meta_fit(oof, list(range(K)))
@@ -423,12 +417,12 @@ def _nested_predictions(spark, folder, with_final: bool) -> DataFrame:
 
 def stacked_nested_cv_mape(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated MAPE of the whole stack, folds within folds."""
-    p = _nested_predictions(spark, folder, False).withColumn("p", F.expm1("prediction"))
+    p = _nested_predictions(spark, folder).withColumn("p", F.expm1("prediction"))
     return mape(p, "target", "p").select(F.lit("stacked").alias("model"), "mape", "n_used", "n_zero", "n_null")
 
 
-def _leaderboard(spark, folder, with_final: bool) -> DataFrame:
-    models, fits, _ = _joint_fits(spark, folder, True, with_final, True)
+def _leaderboard(spark, folder) -> DataFrame:
+    models, fits, _ = _joint_fits(spark, folder)
     held = contiguous_folds(spark, folder).withColumn("group", F.col("fold") + 100)
     cv = E.predict_groups(fits, models, held)
     names = [m.name for m in models]
@@ -437,7 +431,7 @@ def _leaderboard(spark, folder, with_final: bool) -> DataFrame:
         mape(cv.withColumn("p", F.expm1(F.col(n))), "target", "p").select(F.lit(n).alias("model"), "mape", "n_used", "n_zero", "n_null")
         for n in [*names, "averaged"]
     ]
-    nested = _nested_predictions(spark, folder, with_final).withColumn("p", F.expm1("prediction"))
+    nested = _nested_predictions(spark, folder).withColumn("p", F.expm1("prediction"))
     parts.append(mape(nested, "target", "p").select(F.lit("stacked").alias("model"), "mape", "n_used", "n_zero", "n_null"))
     out = parts[0]
     for p in parts[1:]:
@@ -449,7 +443,7 @@ def _leaderboard(spark, folder, with_final: bool) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated MAPE of the five base models, their average and the stack, ranked."""
-    return _leaderboard(spark, folder, False)
+    return _leaderboard(spark, folder)
 
 
 # ---------------------------------------------------------------- output
@@ -472,7 +466,7 @@ def restart_output_forecast(spark: SparkSession, folder: str, out: str | None =
     out = out or output_folder(spark, "forecast")
     job = feature_job(spark, folder)
     job.features.write.mode("overwrite").parquet(os.path.join(out, "event_features"))
-    board = _leaderboard(spark, folder, True)
+    board = _leaderboard(spark, folder)
     insample = in_sample_mape(spark, folder)
     report = {
         "cv_mape": {r["model"]: r["mape"] for r in board.collect()},
@@ -485,3 +479,146 @@ def restart_output_forecast(spark: SparkSession, folder: str, out: str | None =
     pred_dir = os.path.join(out, "predictions")
     write_prediction_csv(stacked_fit_and_score(spark, folder), pred_dir)
     return read_prediction_csv(spark, pred_dir)
+
+
+# ---------------------------------------------------------------- boosting curves and early stopping
+
+EARLY_MAX_TREES = 2000
+EARLY_PATIENCE = 100
+
+
+def _early_stopping_fit(spark, folder):
+    """Boosting per shuffled fold, up to 2000 trees, stopped after 100 rounds without a better held-out loss.
+
+    All five fold models share the histogram passes; ``valid[m]`` marks fold
+    m's held-out rows, whose squared log error is tracked after every tree.
+    """
+
+    def build():
+        from dataclasses import replace
+
+        from restartcast.ml.boosting import boost
+
+        rows = shuffled_folds(spark, folder)
+        member = F.array(*[F.col("fold") != f for f in range(K)])
+        valid = F.array(*[F.col("fold") == f for f in range(K)])
+        data = rows.select(*ROW_KEY, "features", "label", member.alias("member"), valid.alias("valid"))
+        params = replace(boost_params(), n_trees=EARLY_MAX_TREES, early_stopping_rounds=EARLY_PATIENCE)
+        return boost(data, ROW_KEY, K, params, d=D, valid="valid")
+
+    return _memo(spark, folder, "early", build)
+
+
+def boost_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shuffled fold: chosen tree count, held-out loss there, held-out MAPE and MAPE over all training rows."""
+    from restartcast.ml.boosting import boost_predict
+
+    res = _early_stopping_fit(spark, folder)
+    rows = shuffled_folds(spark, folder).select(*ROW_KEY, "features", "target", "fold")
+    ex = rows.withColumn("model", F.explode(F.array(*[F.lit(f) for f in range(K)])))
+    pred = ex.withColumn("p", F.expm1(boost_predict(res, "model")))
+    valid = mape(pred.where(F.col("fold") == F.col("model")), "target", "p", by=["model"]).select(
+        F.col("model").alias("fold"), F.col("mape").alias("valid_mape")
+    )
+    every = mape(pred, "target", "p", by=["model"]).select(F.col("model").alias("fold"), F.col("mape").alias("all_mape"))
+    best = [
+        (f, int(res.best_round[f]), float(res.valid_l2[int(res.best_round[f]) - 1][f]) if res.best_round[f] > 0 else None)
+        for f in range(K)
+    ]
+    head = spark.createDataFrame(best, "fold int, best_round int, valid_l2 double")
+    return head.join(valid, "fold", "left").join(every, "fold", "left").select(
+        "fold", "best_round", "valid_l2", "valid_mape", "all_mape"
+    )
+
+
+def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Training and held-out mean squared log error after each tree, per shuffled fold."""
+    res = _early_stopping_fit(spark, folder)
+    out = []
+    for f in range(K):
+        for r in range(1, res.n_rounds(f) + 1):
+            tl2, vl2 = res.train_l2[r - 1][f], res.valid_l2[r - 1][f]
+            out.append((f, r, "train", None if np.isnan(tl2) else float(tl2)))
+            out.append((f, r, "valid", None if np.isnan(vl2) else float(vl2)))
+    return spark.createDataFrame(out, "fold int, round int, split string, l2 double")
+
+
+# ---------------------------------------------------------------- kernel ridge grid search
+
+GRID_COEF0 = [10, 100, 150, 200, 300, 400, 500, 600, 800, 1000, 1200, 1400, 1600, 1800, 2000, 2500, 3000, 3500, 4000, 5000, 10000, 20000, 30000]
+GRID_ALPHA = [10, 100, 200, 300, 1000, 1500, 2000, 2500, 3000, 4000, 5000, 6000, 7000, 8000, 9000, 10000, 15000, 20000, 25000, 30000, 40000, 50000]
+
+
+def kernel_ridge_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean held-out R^2 over contiguous folds of scaled polynomial kernel ridge for every (coef0, alpha).
+
+    The feature map of ``(z.v / d + c)^2`` is ``D(c) q(z)`` with ``q = [1, z,
+    z^2, z_i z_j]`` and a diagonal ``D(c)``, so one Spark pass of moments of
+    ``q`` per fold (training rows and held-out rows, each scaled by the
+    scaler refitted on that fold's training rows) serves every coef0; each
+    alpha is then one eigen-solve on the driver at fixed size.
+    """
+    from restartcast.ml.gram import grouped_moments, poly_design
+    from restartcast.ml.scaling import fit_robust_scalers
+
+    folds = contiguous_folds(spark, folder)
+    ex = folds.select("features", "label", F.explode(F.array(*[F.lit(f) for f in range(K)])).alias("t"), "fold")
+    train_sets = ex.where(F.col("fold") != F.col("t"))
+    scalers = fit_robust_scalers(train_sets.select(F.col("t").alias("group"), "features"), D, group="group")
+    # group 2t: fold t's training rows; 2t + 1: its held-out rows.
+    grouped = ex.select(
+        (F.col("t") * 2 + (F.col("fold") == F.col("t")).cast("int")).alias("group"), "features", "label"
+    )
+    designs = {}
+    for t in range(K):
+        q = poly_design(scalers.get(t), D, 1.0)
+        designs[2 * t] = designs[2 * t + 1] = q
+    moments = grouped_moments(grouped, "group", designs, D)
+    q = designs[0]
+    width = q.width
+    lin = slice(1, 1 + D)
+    # p(c = 1) = [1, sqrt(2g) z, g z^2, sqrt(2) g z_i z_j]; base turns it into q.
+    base = np.ones(width)
+    base[lin] = 1.0 / np.sqrt(2.0 * q.g)
+    base[1 + D : 1 + 2 * D] = 1.0 / q.g
+    base[1 + 2 * D :] = 1.0 / (np.sqrt(2.0) * q.g)
+    r2 = np.zeros((len(GRID_COEF0), len(GRID_ALPHA), K))
+    for t in range(K):
+        if 2 * t not in moments or 2 * t + 1 not in moments:
+            r2[:, :, t] = np.nan
+            continue
+        G, b, _, _ = moments[2 * t]
+        Gh, bh, yyh, nh = moments[2 * t + 1]
+        # moments of q = base * p(c = 1)
+        Gq, bq = G * np.outer(base, base), b * base
+        Ghq, bhq = Gh * np.outer(base, base), bh * base
+        sy = bhq[0]
+        sst = yyh - sy * sy / nh
+        for i, c in enumerate(GRID_COEF0):
+            dc = np.ones(width)
+            dc[0] = c
+            dc[lin] = np.sqrt(2.0 * q.g * c)
+            dc[1 + D : 1 + 2 * D] = q.g
+            dc[1 + 2 * D :] = np.sqrt(2.0) * q.g
+            A = Gq * np.outer(dc, dc)
+            rhs = bq * dc
+            evals, evecs = np.linalg.eigh(A)
+            proj = evecs.T @ rhs
+            Ah = Ghq * np.outer(dc, dc)
+            bhc = bhq * dc
+            for j, alpha in enumerate(GRID_ALPHA):
+                w = evecs @ (proj / (evals + alpha))
+                sse = yyh - 2.0 * w @ bhc + w @ Ah @ w
+                r2[i, j, t] = 1.0 - sse / sst if sst > 0 else np.nan
+    mean = r2.mean(axis=2)
+    order = sorted(
+        ((i, j) for i in range(len(GRID_COEF0)) for j in range(len(GRID_ALPHA)) if not np.isnan(mean[i, j])),
+        key=lambda ij: (-mean[ij], GRID_ALPHA[ij[1]], GRID_COEF0[ij[0]]),
+    )
+    best = order[0] if order else None
+    rows = [
+        (float(c), float(a), None if np.isnan(mean[i, j]) else float(mean[i, j]), (i, j) == best)
+        for i, c in enumerate(GRID_COEF0)
+        for j, a in enumerate(GRID_ALPHA)
+    ]
+    return spark.createDataFrame(rows, "coef0 double, alpha double, mean_r2 double, is_best boolean")

@@ -16,6 +16,7 @@ from restartcast.functions.columns import log1p_guarded
 from restartcast.operators import profile as P
 from restartcast.plans.panel_jobs import feature_job
 from restartcast.schema import FEATURES
+from restartcast.session import reliable_checkpoint
 
 CORR_COLUMNS = ["target", *FEATURES]
 TOP_K = 20
@@ -27,7 +28,8 @@ def _train_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise-complete Pearson correlation of the output and the 42 features (1849 ordered pairs)."""
-    return P.pairwise_correlation(_train_events(spark, folder), CORR_COLUMNS)
+    rows = reliable_checkpoint(_train_events(spark, folder).select(*CORR_COLUMNS))
+    return P.pairwise_correlation(rows, CORR_COLUMNS)
 
 
 def top_correlated(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,15 +45,16 @@ def top_correlated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _var22_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """var22 of training events, raw and logged, written once so every pass sees the same rows."""
     ev = feature_job(spark, folder).events.where(F.col("split") == "train")
-    return ev.select(
+    return reliable_checkpoint(ev.select(
         F.explode(
             F.array(
                 F.struct(F.lit("raw").alias("variant"), F.col("var22").cast("double").alias("x")),
                 F.struct(F.lit("log1p").alias("variant"), log1p_guarded("var22").alias("x")),
             )
         ).alias("v")
-    ).select("v.variant", "v.x")
+    ).select("v.variant", "v.x"))
 
 
 def histogram_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +78,8 @@ def target_lag_pair_density(spark: SparkSession, folder: str) -> DataFrame:
     rows = ev.select(F.col("target").cast("double").alias("target"), F.col("target_lag1").cast("double").alias("target_1")).where(
         F.col("target").isNotNull() & F.col("target_1").isNotNull()
     )
+    # All four views must read the same rows: write them once.
+    rows = reliable_checkpoint(rows)
     parts = []
     for a, b in (("target", "target_1"), ("target_1", "target"), ("target", "target"), ("target_1", "target_1")):
         g = P.grid_counts(rows, a, b, 20)

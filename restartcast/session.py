@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "restartcast") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "restartcast", driver_memory: str = "4g") -> SparkSession:
     """Create (or reuse) a session with adaptive execution and skew-join splitting on."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -32,6 +32,7 @@ def spark():
     s = (
         SparkSession.builder.master("local[*]")
         .appName("restartcast-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
