@@ -82,7 +82,7 @@ GROUP BY 1, 2"""
 
 PAIR_DENSITY_SQL = _with(_grid("kept", "var7", "target", 50))
 
-_TL = "(SELECT target, target_lag1 AS target_1 FROM events WHERE split = 'train')"
+_TL = "(SELECT target, target_lag1 AS target_1 FROM events WHERE split = 'train' AND target IS NOT NULL AND target_lag1 IS NOT NULL)"
 TARGET_LAG_PAIR_DENSITY_SQL = _with(
     "\nUNION ALL\n".join(
         f"SELECT '{a}' AS col_a, '{b}' AS col_b, bin_a, bin_b, n FROM ({_grid(_TL, a, b, 20)})"
