@@ -187,40 +187,55 @@ def solve_elastic_net(G: np.ndarray, b: np.ndarray, n: float, alpha: float, l1_r
     p = C.shape[0]
     w = np.zeros(p)
     denom = np.diag(C) + l2
-    for _ in range(max_sweeps):
-        delta = 0.0
-        for j in range(p):
-            if denom[j] <= 0:
-                continue
-            rho = c[j] - C[j] @ w + C[j, j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / denom[j]
-            delta = max(delta, abs(new - w[j]))
-            w[j] = new
-        if delta < tol * (1.0 + np.abs(w).max()):
-            break
-    for _ in range(50):
-        active = np.abs(w) > 0
-        if not active.any():
-            break
-        A = np.where(active)[0]
-        s = np.sign(w[A])
-        M = C[np.ix_(A, A)] + l2 * np.eye(len(A))
-        try:
-            wa = np.linalg.solve(M, c[A] - l1 * s)
-        except np.linalg.LinAlgError:
-            break
-        if np.any(np.sign(wa) != s):
-            break
-        cand = np.zeros(p)
-        cand[A] = wa
-        grad = c - C @ cand - l2 * cand
-        inactive = ~active
-        if np.all(np.abs(grad[inactive]) <= l1 * (1 + 1e-9)):
+
+    def sweep_until(w, t):
+        for _ in range(max_sweeps):
+            delta = 0.0
+            for j in range(p):
+                if denom[j] <= 0:
+                    continue
+                rho = c[j] - C[j] @ w + C[j, j] * w[j]
+                new = np.sign(rho) * max(abs(rho) - l1, 0.0) / denom[j]
+                delta = max(delta, abs(new - w[j]))
+                w[j] = new
+            if delta < t * (1.0 + np.abs(w).max()):
+                break
+        return w
+
+    def refine(w):
+        """Exact solve on the support with fixed signs; True when the optimality conditions hold."""
+        for _ in range(50):
+            active = np.abs(w) > 0
+            if not active.any():
+                return w, bool(np.all(np.abs(c) <= l1 * (1 + 1e-9)))
+            A = np.where(active)[0]
+            s = np.sign(w[A])
+            M = C[np.ix_(A, A)] + l2 * np.eye(len(A))
+            try:
+                wa = np.linalg.solve(M, c[A] - l1 * s)
+            except np.linalg.LinAlgError:
+                return w, False
+            if np.any(np.sign(wa) != s):
+                return w, False
+            cand = np.zeros(p)
+            cand[A] = wa
+            grad = c - C @ cand - l2 * cand
+            inactive = ~active
+            if np.all(np.abs(grad[inactive]) <= l1 * (1 + 1e-9)):
+                return cand, True
+            j = np.where(inactive)[0][np.argmax(np.abs(grad[inactive]))]
+            w = cand
+            w[j] = 1e-300 * np.sign(grad[j])
+        return w, False
+
+    # A loose descent usually finds the support; the exact solve then finishes.
+    # Only when it cannot be verified does the descent continue to ``tol``.
+    for t in (max(tol, 1e-6), tol):
+        w = sweep_until(w, t)
+        cand, ok = refine(w.copy())
+        if ok:
             w = cand
             break
-        j = np.where(inactive)[0][np.argmax(np.abs(grad[inactive]))]
-        w = cand
-        w[j] = 1e-300 * np.sign(grad[j])
     intercept = ybar - mu @ w
     return np.concatenate([[intercept], w])
 
