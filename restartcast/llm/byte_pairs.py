@@ -6,9 +6,10 @@ and again, the neighbours whose joint bytes have the lowest rank.  The ranks
 are a literal in the plan.  Bytes are written as the characters of the same
 numbers (Latin-1), since map keys are compared fastest as strings.
 
-The words of a corpus repeat, so its most frequent distinct words are folded
-once and their tokens become a literal too; a rarer word is folded where it
-stands.  Either way gives the same tokens.
+Such a fold takes some hundred microseconds.  It therefore runs over the most
+frequent distinct words of a corpus, whose tokens then go to the tasks that
+read the texts; these merge a rarer word by the same ranks when they first
+meet it.  Either way gives the same tokens.
 """
 
 from __future__ import annotations
@@ -16,22 +17,23 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from restartcast.llm.token_counts import merge, split_words
 from restartcast.session import reliable_checkpoint
 
 #: Marks between lists, around their entries and before values; none is a Latin-1 character.
 LIST, ITEM, VALUE = "\u241e", "\u241f", "\u2192"
-#: White space as the tokenizer's pattern means it: all that Unicode counts as such.
-_SPACE = r"\x09-\x0D\x20\x85\xA0  -     　"
-#: The split pattern of the rank files: contractions, then letters, numbers and other characters, then white space.
-SPLIT = (
-    r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+"
-    rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-)
+#: Distinct rarer words whose tokens a task remembers before it starts anew; this bounds memory and changes no result.
+REMEMBERED = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,6 +42,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def pair_merges(ranks: dict[bytes, int]) -> dict[tuple[int, int], tuple[int, int]]:
+    """For each two tokens whose joint bytes are a token too: its rank and number, which are the same."""
+    merges = {}
+    for token, rank in ranks.items():
+        for i in range(1, len(token)):
+            if (left := ranks.get(token[:i])) is not None and (right := ranks.get(token[i:])) is not None:
+                merges[left, right] = rank, rank
+    return merges
+
+
 def _lookup_table(items: dict[str, str]) -> Column:
     """A literal map from strings to strings, dealt into short lists by a checksum of the key.
 
@@ -97,6 +109,7 @@ class BytePairs:
     """Encoding and decoding columns for one set of ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
         self._ranks = _lookup_table({token.decode("latin-1"): str(rank) for token, rank in ranks.items()})
         pieces = [""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -107,24 +120,52 @@ class BytePairs:
         """Token numbers of a column of single words."""
         return _with(self._ranks, lambda ranks: _fold(ranks, word))
 
-    def encode(self, docs: DataFrame, text: str = "text", frequent: int = 262_144, sampled: int = 20_000) -> DataFrame:
+    def frequent_words(self, docs: DataFrame, text: str, most: int, sampled: int) -> dict[str, bytes]:
+        """Tokens (as 32-bit numbers) of the ``most`` most frequent distinct words of about ``sampled`` texts."""
+
+        def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                found = Counter(w for t in b[text] if t for w in split_words(t) if len(w) <= 64)
+                yield pd.DataFrame({"word": found.keys(), "n": found.values()}).astype({"word": object, "n": "int64"})
+
+        every = max(1, docs.count() // sampled)
+        sample = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(every)) == 0)
+        counts = sample.mapInPandas(words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        top = reliable_checkpoint(counts.orderBy(F.desc("n"), "word").limit(most).select("word")).repartition(12)
+        return {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in top.select("word", self.fold(F.col("word")).alias("ids")).collect()}
+
+    def encode(self, docs: DataFrame, text: str = "text", frequent: int = 32_768, sampled: int = 20_000) -> DataFrame:
         """``docs`` with ``ids``, the token numbers of ``text``; null and empty texts have none.
 
-        The distinct words whose tokens are kept in the plan are the most
-        frequent ones, ``frequent`` at most, of about ``sampled`` texts.  These
-        bounds change the time taken, never the result.
+        ``frequent`` and ``sampled`` bound the distinct words that are folded
+        ahead; they change the time taken, never the result.
         """
-        words = F.regexp_extract_all(F.col(text), F.lit(SPLIT), F.lit(0))
-        every = max(1, docs.count() // sampled)
-        sample = docs.where(F.pmod(F.xxhash64(text), F.lit(every)) == 0)
-        counts = sample.select(F.explode(words).alias("word")).where(~F.col("word").rlike(f"[{LIST}{ITEM}{VALUE}]|.{{65}}")).groupBy("word").count()
-        most = reliable_checkpoint(counts.orderBy(F.desc("count"), "word").limit(frequent).select("word"))
-        most = most.repartition(24).select("word", F.array_join(self.fold(F.col("word")).cast("array<string>"), ",").alias("ids"))
-        known = _lookup_table({r["word"]: r["ids"] for r in most.collect()})
-        kept = lambda known, w: F.split(_find(known, w), ",").cast("array<int>")
-        encoded = lambda known, ranks: F.transform(words, lambda w: F.coalesce(kept(known, w), _fold(ranks, w)))
-        ids = F.flatten(_with(known, lambda known: _with(self._ranks, lambda ranks: encoded(known, ranks))))
-        return docs.withColumn("ids", F.coalesce(ids, F.array().cast("array<int>")))
+        shared = docs.sparkSession.sparkContext.broadcast((self.ranks, self.frequent_words(docs, text, frequent, sampled)))
+
+        def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ranks, known = shared.value
+            merges = pair_merges(ranks)
+            octets = [ranks[bytes([i])] for i in range(256)]
+            rare: dict[str, bytes] = {}
+
+            def tokens(word: str) -> bytes:
+                symbols = [octets[b] for b in word.encode()]
+                merge(symbols, merges)
+                rare[word] = found = np.array([s for s in symbols if s is not None], np.int32).tobytes()
+                return found
+
+            for b in batches:
+                for at in range(0, b.num_rows, 512):
+                    part = b.slice(at, 512)
+                    if len(rare) > REMEMBERED:
+                        rare.clear()
+                    ids = [b"".join([known.get(w) or rare.get(w) or tokens(w) for w in split_words(t or "")]) for t in part.column(text).to_pylist()]
+                    ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+                    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                    yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "ids"])
+
+        schema = StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType()))])
+        return docs.mapInArrow(encoded, schema)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token numbers stand for."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -17,8 +18,27 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-#: The split pattern of byte-level tokenizers: contractions, then letters, numbers and other characters, then white space.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space as the pattern means it, all that Unicode counts as such, and the part of it below U+02C2.
+_SPACE, _LATIN_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000", r"\t-\r \x85\xa0"
+#: Letters and other numbers than 0-9 below U+02C2.
+_LATIN, _LATIN_NUMBER = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u02c1", r"0-9\xb2\xb3\xb9\xbc-\xbe"
+
+
+def _pattern(letter: str, number: str, space: str) -> str:
+    """The split pattern of byte-level tokenizers: contractions, then letters, numbers and other characters, then white space."""
+    return rf"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
+
+
+_ANY = regex.compile(_pattern(r"\p{L}", r"\p{N}", _SPACE))
+_LATIN_ONLY = re.compile(_pattern(_LATIN, _LATIN_NUMBER, _LATIN_SPACE))
+_BEYOND = re.compile("[\u02c2-\U0010ffff]")
+
+
+def split_words(text: str) -> list[str]:
+    """The pieces of a text that are merged separately; texts in Latin letters take a faster pattern of the same meaning."""
+    return (_ANY if _BEYOND.search(text) else _LATIN_ONLY).findall(text)
+
+
 #: Distinct words whose counts a task remembers before it starts anew; this bounds memory and changes no result.
 REMEMBERED = 400_000
 
@@ -46,21 +66,20 @@ def read_merges(path: str) -> tuple[dict[tuple[int, int], tuple[int, int]], list
     return merges, [t["content"] for t in content["added_tokens"]]
 
 
-def merged_length(word: bytes, merges: dict[tuple[int, int], tuple[int, int]]) -> int:
-    """Number of tokens that the bytes of one word merge into."""
-    symbols: list[int | None] = list(word)
+def merge(symbols: list[int | None], merges: dict[tuple[int, int], tuple[int, int]]) -> int:
+    """Merge the symbols of one word in place, leaving None for those merged into their left neighbour; returns the merges."""
     size = len(symbols)
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    heap = [(*merges[pair], i, pair) for i, pair in enumerate(zip(word, word[1:])) if pair in merges]
+    heap = [(*merges[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
     heapify(heap)
-    count = size
+    done = 0
     while heap:
         _, made, i, (left, right) = heappop(heap)
         j = after[i]
         if symbols[i] != left or j >= size or symbols[j] != right:
             continue
         symbols[i], symbols[j] = made, None
-        count -= 1
+        done += 1
         after[i] = k = after[j]
         if k < size:
             before[k] = i
@@ -68,7 +87,12 @@ def merged_length(word: bytes, merges: dict[tuple[int, int], tuple[int, int]]) -
                 heappush(heap, (*found, i, pair))
         if (h := before[i]) >= 0 and (found := merges.get(pair := (symbols[h], made))):
             heappush(heap, (*found, h, pair))
-    return count
+    return done
+
+
+def merged_length(word: bytes, merges: dict[tuple[int, int], tuple[int, int]]) -> int:
+    """Number of tokens that the bytes of one word merge into: its bytes less the merges."""
+    return len(word) - merge(list(word), merges)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
@@ -84,7 +108,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     shared = docs.sparkSession.sparkContext.broadcast(merges)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merges, words = shared.value, regex.compile(SPLIT)
+        merges = shared.value
         parts = regex.compile("|".join(map(regex.escape, special))) if special else None
         known: dict[str, int] = {}
 
@@ -93,7 +117,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
             if parts and parts.search(text):
                 pieces = parts.split(text)
                 return len(pieces) - 1 + sum(map(tokens, pieces))
-            for word in words.findall(text):
+            for word in split_words(text):
                 n = known.get(word)
                 if n is None:
                     n = known[word] = merged_length(word.encode("utf-8", "replace"), merges)
