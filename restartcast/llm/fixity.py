@@ -22,7 +22,7 @@ def record_digests(replica: DataFrame) -> DataFrame:
 
 def _joined(nodes: DataFrame, at: str, width: int) -> DataFrame:
     """One node for each ``width`` of ``at`` in a file: the hash of what lies in it, in order and without repeats."""
-    content = F.array_join(F.transform(F.array_sort(F.collect_set(F.struct(F.col(at).cast("long"), "digest"))), lambda n: F.concat_ws(":", n[at], n["digest"])), ",")
+    content = F.array_join(F.transform(F.array_sort(F.collect_set(F.struct(F.col(at).alias("at"), "digest"))), lambda n: F.concat_ws(":", n["at"], n["digest"])), ",")
     return nodes.groupBy("file", F.floor(F.col(at) / width).alias("node")).agg(F.sha2(content.cast("binary"), 256).alias("digest"))
 
 
