@@ -1,28 +1,23 @@
-"""Histogram gradient boosting of many regression models in shared passes.
-
-Squared loss, starting from each model's label mean.  Every tree is grown
-leaf-wise to at most ``num_leaves`` (2 or 3) leaves over binned features:
-
-1. each task reads its rows' bins, labels, training-set masks and current
-   predictions, and adds gradient histograms per model and feature (NumPy
-   ``bincount`` inside the task); the per-task histograms are tree-reduced;
-2. the driver picks the best root split of each model (largest reduction of
-   squared error with at least ``min_data_in_leaf`` rows per side);
-3. a second pass histograms the left child; the right child is the parent
-   minus the left; the better of the two child splits makes the third leaf.
-
-All models of a cross-validation (or of a stack) share these two passes per
-round, so fitting 25 fold models costs about as many Spark jobs as fitting
-one.  Rows are sampled per model set every ``bagging_freq`` trees by a seeded
-hash of the row key, and each tree sees a seeded random subset of features.
-Predictions are kept as an array column of the state table, which is
-checkpointed to the shared folder every ``checkpoint_every`` rounds so the
-lineage stays short and a lost executor only recomputes since the last
-checkpoint.  Only histograms (models x features x bins) reach the driver.
+"""Histogram gradient boosting of regression trees with two or three leaves.
+
+Squared loss, starting from the label mean.  A tree splits its rows where that
+lowers the squared error most, with at least ``min_data_in_leaf`` rows a side,
+and then splits the better of the two halves.  Rows are sampled every
+``bagging_freq`` trees by a seeded hash of their key; each tree sees a seeded
+random subset of features.
+
+The models of a cross-validation or stack don't depend on each other.  While
+the rows are few, each model grows in a task of its own, all at the same time.
+Beyond ``rows_per_partition`` rows, models grow one after the other and every
+tree takes two passes: each task adds up gradient histograms of its rows, these
+are tree-reduced, and the driver chooses the split.  Predictions so far are
+checkpointed to the shared folder every ``checkpoint_every`` rounds, so a lost
+executor repeats only what came after.
 """
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -51,7 +46,6 @@ class BoostParams:
     early_stopping_rounds: int | None = None
     checkpoint_every: int = 25
     rows_per_partition: int = 200_000
-    engine: str = "rdd"
 
 
 @dataclass
@@ -59,7 +53,7 @@ class BoostResult:
     """Fitted trees of M models and their training curves."""
 
     init: np.ndarray
-    thresholds: list
+    thresholds: list  # per model: cut values of each feature, from its own training rows
     trees: list  # per model: list of (j1, b1, side, j2, b2, v0, v1, v2, gain1, gain2)
     train_l2: list = field(default_factory=list)  # per round: array[M]
     valid_l2: list = field(default_factory=list)
@@ -135,28 +129,6 @@ def _list_array(mat: np.ndarray, typ) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(mat.ravel(), type=typ))
 
 
-def _column(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False)
-
-
-_PARTIAL = T.StructType([T.StructField("group", T.IntegerType()), T.StructField("data", T.BinaryType())])
-_PA_PARTIAL = pa.schema([("group", pa.int32()), ("data", pa.binary())])
-
-
-def _tree_sum(partials: DataFrame) -> dict[int, np.ndarray]:
-    def seq(acc, row):
-        v = np.frombuffer(row[1], dtype=np.float64)
-        acc[row[0]] = acc[row[0]] + v if row[0] in acc else v.copy()
-        return acc
-
-    def comb(a, b):
-        for k, v in b.items():
-            a[k] = a[k] + v if k in a else v
-        return a
-
-    return partials.rdd.map(lambda r: (int(r[0]), bytes(r[1]))).treeAggregate({}, seq, comb, depth=2)
-
-
 def _best_split(hist_g: np.ndarray, hist_c: np.ndarray, feats: np.ndarray, min_leaf: int):
     """Best (gain, feature, bin) over histograms [S, B]; None when no valid split."""
     G = hist_g.sum(axis=1, keepdims=True)
@@ -230,7 +202,7 @@ def _local_hist(bins, y, mem, val, Fcur, bagkey, mode, round_no, feats, roots, a
 
 
 class _Grower:
-    """Split decisions and bookkeeping shared by the barrier and job-per-pass trainers."""
+    """Split decisions and bookkeeping shared by both trainers."""
 
     def __init__(self, M: int, d: int, B: int, p: BoostParams, has_valid: bool):
         self.M, self.d, self.B, self.p, self.has_valid = M, d, B, p, has_valid
@@ -304,13 +276,8 @@ class _Grower:
             new[m] = tree
         return new
 
-    def result(self, init, thresholds) -> BoostResult:
-        res = BoostResult(init=init, thresholds=thresholds, trees=self.trees, train_l2=self.train_l2, valid_l2=self.valid_l2)
-        res.best_round = self.best_round if self.has_valid else np.array([len(t) for t in self.trees])
-        return res
-
 
-def _rdd_train(state: DataFrame, M: int, d: int, B: int, p: BoostParams, has_valid: bool, label: str, member: str, init, thresholds):
+def _rdd_train(state: DataFrame, M: int, d: int, B: int, p: BoostParams, has_valid: bool, label: str, member: str) -> _Grower:
     """Two passes per tree over a cached RDD of NumPy blocks (one block per partition).
 
     Each pass maps the blocks to histogram arrays and tree-reduces them; the
@@ -372,7 +339,7 @@ def _rdd_train(state: DataFrame, M: int, d: int, B: int, p: BoostParams, has_val
             old.unpersist()
             pending = [[] for _ in range(M)]
     blocks.unpersist()
-    return grower.result(init, thresholds)
+    return grower
 
 
 def _rows_to_block(rows, d: int, M: int, label: str, member: str):
@@ -396,6 +363,59 @@ def _rows_to_block(rows, d: int, M: int, label: str, member: str):
     }
 
 
+def _grow_in_task(X, y, mem, val, bagkey, p: BoostParams, has_valid: bool):
+    """One model from all of its rows: initial score, cut values and the grower with its trees."""
+    probs = np.arange(1, p.max_bin) / p.max_bin
+    thresholds = [np.unique(np.quantile(x, probs, method="inverted_cdf")) for x in X[mem].T]
+    B = max(len(t) for t in thresholds) + 1
+    bins = _bins_of(X, thresholds)
+    init = float(y[mem].mean())
+    scores = np.full((len(y), 1), init)
+    grower = _Grower(1, X.shape[1], B, p, has_valid)
+    for round_no in range(p.n_trees + 1):
+        feats = feature_subset(X.shape[1], p.feature_fraction, p.seed, round_no)
+        hist = lambda mode, roots: _local_hist(bins, y, mem[:, None], val[:, None], scores, bagkey, mode, round_no, feats, roots, grower.active, p, B)
+        whole = hist("root", {})
+        grower.record(round_no, whole)
+        if round_no == p.n_trees or not grower.active.any():
+            break
+        roots, info = grower.roots(whole, feats)
+        new = grower.grow(roots, info, hist("child", roots) if roots else None, feats)
+        scores[:, 0] += _tree_values(bins, new[0])
+    return init, thresholds, grower
+
+
+def _boost_small(rows: DataFrame, n_models: int, p: BoostParams, has_valid: bool) -> BoostResult:
+    """Every model in a task of its own; ``rows`` are few enough for any task (see ``boost``)."""
+    own = rows.select("*", F.posexplode(F.arrays_zip("member", "valid")).alias("model", "role"))
+    own = own.select("model", "features", "label", "key", F.col("role.member").alias("in"), F.col("role.valid").alias("held")).where("in OR held")
+
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["key", "label"])
+        mem = pdf["in"].to_numpy(bool)
+        if not mem.any():
+            return pd.DataFrame({"model": [], "fit": []}).astype({"model": "int32"})
+        fit = _grow_in_task(np.stack(pdf["features"].to_numpy()), pdf["label"].to_numpy(float), mem, pdf["held"].to_numpy(bool), pdf["key"].to_numpy(np.int64).view(np.uint64), p, has_valid)
+        return pd.DataFrame({"model": [int(pdf["model"].iloc[0])], "fit": [pickle.dumps(fit)]})
+
+    fits = own.repartition(n_models, "model").groupBy("model").applyInPandas(grow, "model int, fit binary").collect()
+    return _joined({r["model"]: pickle.loads(r["fit"]) for r in fits}, n_models)
+
+
+def _joined(fits: dict[int, tuple], n_models: int) -> BoostResult:
+    """One result from models fitted alone; curves of models that stopped earlier end in NaN."""
+    rounds = max((len(g.train_l2) for _, _, g in fits.values()), default=0)
+    result = BoostResult(init=np.zeros(n_models), thresholds=[[] for _ in range(n_models)], trees=[[] for _ in range(n_models)], best_round=np.zeros(n_models, int))
+    result.train_l2, result.valid_l2 = (list(np.full((rounds, n_models), np.nan)) for _ in range(2))
+    for m, (init, thresholds, grower) in fits.items():
+        result.init[m], result.thresholds[m], result.trees[m] = init, thresholds, grower.trees[0]
+        result.best_round[m] = grower.best_round[0] if grower.has_valid else len(grower.trees[0])
+        for curve, own in ((result.train_l2, grower.train_l2), (result.valid_l2, grower.valid_l2)):
+            for r, value in enumerate(own):
+                curve[r][m] = value[0]
+    return result
+
+
 def boost(
     rows: DataFrame,
     keys: list[str],
@@ -410,12 +430,32 @@ def boost(
     """Fit ``n_models`` boosted models; ``member[m]`` marks model m's training rows.
 
     ``valid[m]`` (optional) marks rows whose squared error is tracked per round
-    for early stopping and learning curves.
+    for early stopping and learning curves.  A model's bins come from its own
+    training rows alone.
+
+    Up to ``rows_per_partition`` rows, each model grows in a task of its own.
+    Beyond, the models grow one after the other, each by histograms that all
+    tasks add up.
     """
-    M = n_models
-    p = params
-    spark = rows.sparkSession
-    train_rows = rows.where(F.exists(F.col(member), lambda x: x))
+    if rows.count() <= params.rows_per_partition:
+        small = rows.select(
+            F.col(features).alias("features"), F.col(label).cast("double").alias("label"), F.xxhash64(*keys).alias("key"),
+            F.col(member).alias("member"), (F.col(valid) if valid else F.array_repeat(F.lit(False), n_models)).alias("valid"),
+        )
+        return _boost_small(small, n_models, params, valid is not None)
+    fits = {}
+    for m in range(n_models):
+        own = rows.withColumn(member, F.array(F.col(member)[m]))
+        own = own.withColumn(valid, F.array(F.col(valid)[m])) if valid else own
+        own = own.where(F.col(member)[0] | F.col(valid)[0] if valid else F.col(member)[0])
+        fits[m] = _boost_large(own, keys, params, d, features, label, member, valid)
+    return _joined({m: f for m, f in fits.items() if f}, n_models)
+
+
+def _boost_large(rows: DataFrame, keys: list[str], p: BoostParams, d: int, features: str, label: str, member: str, valid: str | None):
+    """One model by distributed histograms; None without training rows."""
+    M = 1
+    train_rows = rows.where(F.col(member)[0])
     thresholds = bin_thresholds(train_rows, d, p.max_bin, features)
     B = max(len(t) for t in thresholds) + 1
 
@@ -424,6 +464,8 @@ def boost(
         F.posexplode(F.col(member)).alias("m", "in"), F.col(label).alias("y")
     ).where("in").groupBy("m").agg(F.sum("y").alias("s"), F.count(F.lit(1)).alias("n")).collect()
     init = np.zeros(M)
+    if not sums:
+        return None
     for r in sums:
         init[r["m"]] = r["s"] / r["n"]
 
@@ -468,166 +510,7 @@ def boost(
         valid_expr.alias("_valid"),
     ).repartition(parts)
     state = reliable_checkpoint(base.mapInArrow(to_bins, state_schema))
-    if p.engine == "rdd":
-        return _rdd_train(state, M, d, B, p, valid is not None, label, member, init, thresholds)
-
-    trees: list[list] = [[] for _ in range(M)]
-    pending: list[list] = [[] for _ in range(M)]  # trees not yet folded into F
-    result = BoostResult(init=init, thresholds=thresholds, trees=trees)
-    active = np.ones(M, dtype=bool)
-    best_l2 = np.full(M, np.inf)
-    best_round = np.zeros(M, dtype=int)
-    since_best = np.zeros(M, dtype=int)
-    patience = p.early_stopping_rounds
-    S_max = max(1, min(d, int(round(p.feature_fraction * d))))
-
-    def run_pass(mode: str, round_no: int, feats: np.ndarray, roots: dict):
-        pend = [list(x) for x in pending]
-        act = active.copy()
-        bag_id = round_no // max(1, p.bagging_freq) if p.bagging_freq > 0 else 0
-        S = len(feats)
-
-        def partial(batches):
-            acc: dict[int, np.ndarray] = {}
-            for batch in batches:
-                if batch.num_rows == 0:
-                    continue
-                bins = _list_matrix(batch, "bins", d, np.int32)
-                y = _column(batch, label).astype(float)
-                mem = _list_matrix(batch, member, M, bool)
-                val = _list_matrix(batch, "_valid", M, bool)
-                Fm = _list_matrix(batch, "F", M, float)
-                bag = in_bag(_column(batch, "_bagkey").astype(np.int64).view(np.uint64), bag_id, p.seed, p.bagging_fraction)
-                for m in range(M):
-                    if not act[m]:
-                        continue
-                    f = Fm[:, m].copy()
-                    for t in pend[m]:
-                        f += _tree_values(bins, t)
-                    r = f - y
-                    tm = mem[:, m]
-                    vm = val[:, m]
-                    sel = tm & bag
-                    if mode == "child":
-                        if m not in roots:
-                            continue
-                        j1, b1 = roots[m]
-                        sel = sel & (bins[:, j1] <= b1)
-                    hg = np.zeros((S, B))
-                    hc = np.zeros((S, B))
-                    if sel.any():
-                        g = r[sel]
-                        for s, j in enumerate(feats):
-                            bj = bins[sel, j]
-                            hg[s] = np.bincount(bj, weights=g, minlength=B)[:B]
-                            hc[s] = np.bincount(bj, minlength=B)[:B]
-                    if mode == "root":
-                        rt = r[tm & ~np.isnan(y)]
-                        rv = r[vm & ~np.isnan(y)]
-                        metrics = [float(rt @ rt), float(len(rt)), float(rv @ rv), float(len(rv))]
-                    else:
-                        metrics = [0.0, 0.0, 0.0, 0.0]
-                    vec = np.concatenate([hg.ravel(), hc.ravel(), metrics])
-                    acc[m] = acc[m] + vec if m in acc else vec
-            if acc:
-                yield pa.RecordBatch.from_pydict(
-                    {"group": list(acc.keys()), "data": [v.tobytes() for v in acc.values()]}, schema=_PA_PARTIAL
-                )
-
-        return _tree_sum(state.mapInArrow(partial, _PARTIAL)), S
-
-    def fold_pending():
-        nonlocal state
-        pend = [list(x) for x in pending]
-
-        def apply(batches):
-            for batch in batches:
-                bins = _list_matrix(batch, "bins", d, np.int32)
-                Fm = _list_matrix(batch, "F", M, float)
-                for m in range(M):
-                    for t in pend[m]:
-                        Fm[:, m] += _tree_values(bins, t)
-                arrays = [batch.column(i) for i in range(batch.num_columns)]
-                arrays[batch.schema.get_field_index("F")] = _list_array(Fm, pa.float64())
-                yield pa.RecordBatch.from_arrays(arrays, names=batch.schema.names)
-
-        state = reliable_checkpoint(state.mapInArrow(apply, state_schema))
-        for m in range(M):
-            pending[m] = []
-
-    lr = p.learning_rate
-    for round_no in range(p.n_trees + 1):
-        feats = feature_subset(d, p.feature_fraction, p.seed, round_no)
-        hist, S = run_pass("root", round_no, feats, {})
-        # Metrics after round_no trees.
-        tl2 = np.full(M, np.nan)
-        vl2 = np.full(M, np.nan)
-        for m, v in hist.items():
-            met = v[-4:]
-            tl2[m] = met[0] / met[1] if met[1] else np.nan
-            vl2[m] = met[2] / met[3] if met[3] else np.nan
-        if round_no > 0:
-            result.train_l2.append(tl2)
-            result.valid_l2.append(vl2)
-            for m in range(M):
-                if not active[m]:
-                    continue
-                score = vl2[m] if valid else tl2[m]
-                if score < best_l2[m] - 0.0:
-                    best_l2[m], best_round[m], since_best[m] = score, round_no, 0
-                else:
-                    since_best[m] += 1
-                if patience is not None and valid and since_best[m] >= patience:
-                    active[m] = False
-        if round_no == p.n_trees or not active.any():
-            break
-        roots: dict[int, tuple[int, int]] = {}
-        root_info: dict[int, tuple] = {}
-        for m, v in hist.items():
-            if not active[m]:
-                continue
-            hg = v[: S * B].reshape(S, B)
-            hc = v[S * B : 2 * S * B].reshape(S, B)
-            best = _best_split(hg, hc, feats, p.min_data_in_leaf)
-            if best is None:
-                continue
-            roots[m] = (best[1], best[2])
-            root_info[m] = (best, hg, hc)
-        child = run_pass("child", round_no, feats, roots)[0] if roots else {}
-        for m in range(M):
-            if not active[m]:
-                continue
-            if m not in roots:
-                tree = (-1, 0, -1, -1, 0, 0.0, 0.0, 0.0, 0.0, 0.0)
-            else:
-                best, hg, hc = root_info[m]
-                g1, j1, b1, gl, cl, gr, cr = best
-                v = child.get(m)
-                lg = v[: S * B].reshape(S, B) if v is not None else np.zeros((S, B))
-                lc = v[S * B : 2 * S * B].reshape(S, B) if v is not None else np.zeros((S, B))
-                left = _best_split(lg, lc, feats, p.min_data_in_leaf) if p.num_leaves >= 3 else None
-                right = _best_split(hg - lg, hc - lc, feats, p.min_data_in_leaf) if p.num_leaves >= 3 else None
-                choice = None
-                if left is not None and (right is None or left[0] >= right[0]):
-                    choice = (0, left)
-                elif right is not None:
-                    choice = (1, right)
-                if choice is None:
-                    tree = (j1, b1, -1, -1, 0, -lr * gl / cl, -lr * gr / cr, 0.0, g1, 0.0)
-                elif choice[0] == 0:
-                    g2, j2, b2, gll, cll, glr, clr = choice[1]
-                    tree = (j1, b1, 0, j2, b2, -lr * gll / cll, -lr * glr / clr, -lr * gr / cr, g1, g2)
-                else:
-                    g2, j2, b2, grl, crl, grr, crr = choice[1]
-                    tree = (j1, b1, 1, j2, b2, -lr * gl / cl, -lr * grl / crl, -lr * grr / crr, g1, g2)
-            trees[m].append(tree)
-            pending[m].append(tree)
-        if (round_no + 1) % p.checkpoint_every == 0:
-            fold_pending()
-    result.best_round = best_round if valid else np.array([len(t) for t in trees])
-    if not valid:
-        result.best_round = np.array([len(t) for t in trees])
-    return result
+    return float(init[0]), thresholds, _rdd_train(state, M, d, B, p, valid is not None, label, member)
 
 
 def tree_arrays(result: BoostResult, m: int):
@@ -635,7 +518,7 @@ def tree_arrays(result: BoostResult, m: int):
     ts = result.used_trees(m)
     if not ts:
         return None
-    th = result.thresholds
+    th = result.thresholds[m]
 
     def cut(j, b):
         if j < 0:

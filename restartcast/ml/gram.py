@@ -240,7 +240,8 @@ def solve_elastic_net(G: np.ndarray, b: np.ndarray, n: float, alpha: float, l1_r
     return np.concatenate([[intercept], w])
 
 
-_STEPS = (1.0, 0.5, 0.25, 0.125, 0.0625, 1.0 / 64, 1.0 / 256, 0.0)
+#: Parts of a Newton step that are tried beside the reweighted least-squares step.
+_STEPS = (1.0, 0.5, 0.125)
 
 
 def fit_huber_grouped(
@@ -250,34 +251,30 @@ def fit_huber_grouped(
     d: int,
     alpha: float,
     delta: float = 0.1,
-    max_iter: int = 100,
-    tol: float = 1e-12,
+    max_iter: int = 200,
+    tol: float = 1e-10,
     features: str = "features",
     label: str = "label",
 ) -> dict[int, np.ndarray]:
     """Minimise ``mean(H_delta(y - P beta)) + alpha |w|^2 / 2`` per training set (intercept free).
 
-    Newton's method on the piecewise quadratic objective.  Every pass over the
-    rows evaluates, for each training set, the objective, gradient and
-    Hessian at several step sizes along the current direction; the driver keeps
-    the best step, so each iteration costs one distributed pass.
+    Reweighted least squares, with weight ``min(1, delta / |r|)`` for residual
+    r, lowers the objective from any start; near the minimum Newton's method
+    on the piecewise quadratic objective ends it exactly.  Each pass over the
+    rows evaluates both for all training sets, and the driver keeps the best
+    point of each.  A set is done when its gradient is below ``tol``.
+
+    Raises RuntimeError when a gradient is still above 1e-7 after ``max_iter`` passes.
     """
     designs = dict(designs)
-    groups = sorted(designs)
-    p = {g: designs[g].width for g in groups}
-    beta = {g: np.zeros(p[g]) for g in groups}
-    direction = {g: np.zeros(p[g]) for g in groups}
+    trials = {g: [np.zeros(design.width)] for g, design in designs.items()}
+    beta: dict[int, np.ndarray] = {}
+    objective = {g: np.inf for g in designs}
+    slope = {g: 0.0 for g in designs}
     cols = df.select(group_col, features, label)
-    steps = (0.0,)
-    done: set[int] = set()
-    last_obj = {g: np.inf for g in groups}
-    for it in range(max_iter):
-        params = {g: (beta[g], direction[g]) for g in groups if g not in done}
-        if not params:
-            break
-        cur_steps = steps
+    for _ in range(max_iter):
 
-        def partial(batches, params=params, cur_steps=cur_steps):
+        def partial(batches, trials=dict(trials)):
             acc: dict[tuple[int, int], np.ndarray] = {}
             for batch in batches:
                 if batch.num_rows == 0:
@@ -285,25 +282,20 @@ def fit_huber_grouped(
                 X = _matrix(batch, features, d)
                 y = _vector(batch, label).astype(float)
                 grp = _vector(batch, group_col).astype(int)
-                for g in np.unique(grp):
-                    g = int(g)
-                    if g not in params:
+                for g in np.unique(grp).tolist():
+                    if g not in trials:
                         continue
                     m = grp == g
                     P = designs[g](X[m])
-                    b0, dv = params[g]
-                    r0 = y[m] - P @ b0
-                    s = P @ dv
-                    for k, t in enumerate(cur_steps):
-                        r = r0 - t * s
-                        a = np.abs(r)
-                        inl = a <= delta
-                        loss = np.where(inl, 0.5 * r * r, delta * a - 0.5 * delta * delta).sum()
-                        psi = np.clip(r, -delta, delta)
-                        Pi = P[inl]
-                        vec = np.concatenate([(Pi.T @ Pi).ravel(), -(P.T @ psi), [loss, float(m.sum())]])
-                        key = (g, k)
-                        acc[key] = acc[key] + vec if key in acc else vec
+                    for k, b in enumerate(trials[g]):
+                        r = y[m] - P @ b
+                        size = np.abs(r)
+                        near = P[size <= delta]
+                        loss = np.where(size <= delta, 0.5 * r * r, delta * size - 0.5 * delta * delta).sum()
+                        weighted = (P * np.minimum(1, delta / np.maximum(size, delta))[:, None]).T @ P
+                        pull = -(P.T @ np.clip(r, -delta, delta))
+                        vec = np.concatenate([(near.T @ near).ravel(), weighted.ravel(), pull, [loss, float(m.sum())]])
+                        acc[g, k] = acc[g, k] + vec if (g, k) in acc else vec
             if acc:
                 yield pa.RecordBatch.from_pydict(
                     {"group": [g * 64 + k for g, k in acc], "data": [v.tobytes() for v in acc.values()]},
@@ -311,37 +303,34 @@ def fit_huber_grouped(
                 )
 
         sums = _tree_sum(cols.mapInArrow(partial, _PARTIAL_SCHEMA))
-        for g in list(params):
-            pg = p[g]
-            pen = np.ones(pg)
-            pen[0] = 0.0
-            best = None
-            for k, t in enumerate(cur_steps):
+        for g in list(trials):
+            width = designs[g].width
+            ridge = np.full(width, alpha)
+            ridge[0] = 0.0
+            moved = False
+            for k, b in enumerate(trials[g]):
                 v = sums.get(g * 64 + k)
                 if v is None:
+                    beta.setdefault(g, b)
                     continue
-                n = v[-1]
-                bt = beta[g] + t * direction[g]
-                obj = v[-2] / n + 0.5 * alpha * np.sum(pen * bt * bt)
-                if best is None or obj < best[0]:
-                    best = (obj, t, v, bt, n)
-            if best is None:
-                done.add(g)
+                gradient = v[2 * width * width : -2] / v[-1] + ridge * b
+                value = v[-2] / v[-1] + 0.5 * np.sum(ridge * b * b)
+                # At the minimum objectives differ by rounding only; then the smaller gradient decides.
+                level = abs(value - objective[g]) <= 1e-13 * (1 + abs(value))
+                if value < objective[g] and not level or level and np.abs(gradient).max() < slope[g]:
+                    objective[g], slope[g], beta[g], moved = value, np.abs(gradient).max(), b, True
+                    best = v, gradient
+            if not moved or slope[g] <= tol:
+                del trials[g]
                 continue
-            obj, t, v, bt, n = best
-            H = v[: pg * pg].reshape(pg, pg) / n + alpha * np.diag(pen)
-            grad = v[pg * pg : pg * pg + pg] / n + alpha * pen * bt
-            H[0, 0] += 1e-12
-            improved = last_obj[g] - obj
-            beta[g] = bt
-            last_obj[g] = obj
-            try:
-                direction[g] = -np.linalg.solve(H, grad)
-            except np.linalg.LinAlgError:
-                direction[g] = -grad
-            if it > 0 and (np.abs(direction[g]).max() < tol * (1 + np.abs(bt).max()) or (0 <= improved < 1e-18)):
-                done.add(g)
-        steps = _STEPS
+            v, gradient = best
+            newton, weighted = (v[i * width * width : (i + 1) * width * width].reshape(width, width) / v[-1] + np.diag(ridge) for i in (0, 1))
+            toward = np.linalg.lstsq(newton, gradient, rcond=None)[0]
+            trials[g] = [beta[g] - np.linalg.lstsq(weighted, gradient, rcond=None)[0], *(beta[g] - t * toward for t in _STEPS)]
+        if not trials:
+            break
+    if open_ := {g: s for g, s in slope.items() if s > 1e-7}:
+        raise RuntimeError(f"Huber regression did not converge; largest gradient by training set: {open_}")
     return beta
 
 
