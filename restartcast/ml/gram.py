@@ -170,13 +170,46 @@ def solve_ridge(G: np.ndarray, b: np.ndarray, alpha: float) -> np.ndarray:
     return z / s
 
 
+def _active_set_search(H: np.ndarray, c: np.ndarray, l1: float) -> tuple[np.ndarray, bool]:
+    """Minimise ``w'Hw/2 - c'w + l1 |w|_1``; True when the optimality conditions hold at the point returned.
+
+    The variable with the steepest slope joins the active ones.  With signs
+    held, their minimum is a linear solve; on the way there the best point is
+    kept among the end and the places where a variable turns zero.
+    """
+    w = np.zeros(len(c))
+    slack = 1e-9 * max(l1, 1e-12 * np.abs(c).max(initial=0.0))
+    value = lambda v: 0.5 * ((v @ H) * v).sum(axis=-1) - v @ c + l1 * np.abs(v).sum(axis=-1)
+    for _ in range(100 * len(c)):
+        slope = c - H @ w
+        signs = np.sign(w)
+        if np.all(np.abs(slope - l1 * signs)[signs != 0] <= slack):
+            rest = np.where(signs == 0, np.abs(slope), 0.0)
+            j = int(rest.argmax())
+            if rest[j] <= l1 + slack:
+                return w, True
+            signs[j] = np.sign(slope[j])
+        at = np.flatnonzero(signs)
+        end = np.zeros_like(w)
+        end[at] = np.linalg.lstsq(H[np.ix_(at, at)], c[at] - l1 * signs[at], rcond=None)[0]
+        crossing = np.flatnonzero(w * end < 0)
+        steps = w[crossing] / (w[crossing] - end[crossing])
+        points = np.vstack([end, w + steps[:, None] * (end - w)])
+        points[np.arange(1, len(points)), crossing] = 0.0
+        best = points[value(points).argmin()]
+        if np.array_equal(best, w):
+            break
+        w = best
+    return w, False
+
+
 def solve_elastic_net(G: np.ndarray, b: np.ndarray, n: float, alpha: float, l1_ratio: float, tol: float = 1e-10, max_sweeps: int = 20000) -> np.ndarray:
     """Minimise ``RSS/(2n) + alpha*rho*|w|_1 + alpha*(1-rho)*|w|^2/2`` with a free intercept.
 
-    ``G`` and ``b`` are moments of the design ``[1, z]``.  Coordinate descent on
-    the centred covariance, then an exact solve on the active set with fixed
-    signs, repeated until the optimality conditions hold.  Returns
-    ``[intercept, w]``.
+    ``G`` and ``b`` are moments of the design ``[1, z]``.  An active-set search
+    on the centred covariance ends at the exact minimum.  Where rounding keeps
+    it from that, coordinate descent goes on from its point, with exact solves
+    on the support.  Returns ``[intercept, w]``.
     """
     mu = G[0, 1:] / n
     ybar = b[0] / n
@@ -230,7 +263,8 @@ def solve_elastic_net(G: np.ndarray, b: np.ndarray, n: float, alpha: float, l1_r
 
     # A loose descent usually finds the support; the exact solve then finishes.
     # Only when it cannot be verified does the descent continue to ``tol``.
-    for t in (max(tol, 1e-6), tol):
+    w, found = _active_set_search(C + l2 * np.eye(p), c, l1)
+    for t in () if found else (max(tol, 1e-6), tol):
         w = sweep_until(w, t)
         cand, ok = refine(w.copy())
         if ok:

@@ -134,14 +134,7 @@ def _all_rows(spark, folder) -> DataFrame:
 
 
 def _fit_all(spark, folder, model):
-    """Model fitted on all complete training events.
-
-    Boosted trees come from the run's joint fit (see ``_joint_fits``), so one
-    boosting pass serves every query; Gram models are cheap and fitted alone.
-    """
-    if isinstance(model, E.BoostedTrees):
-        _, fits, _ = _joint_fits(spark, folder)
-        return fits
+    """Model fitted on all complete training events."""
 
     def build():
         return E.fit_groups(_all_rows(spark, folder), [_ALL], [model])
@@ -188,9 +181,9 @@ def boosted_trees_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def average_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     """The five base models' log predictions and their unweighted mean for every complete event."""
-    models, fits, _ = _joint_fits(spark, folder)
-    rows = complete_rows(spark, folder).withColumn("group", F.lit(_ALL))
-    out = E.predict_groups(fits, models, rows)
+    out = complete_rows(spark, folder).withColumn("group", F.lit(_ALL))
+    for model in E.base_models(boost_params()):
+        out = E.predict_groups(_fit_all(spark, folder, model), [model], out)
     names = ["lasso", "elastic_net", "kernel_ridge", "huber", "boosted_trees"]
     return out.select(*KEYS, *names, E.mean_of(names).alias("prediction"))
 
@@ -285,8 +278,7 @@ def _joint_fits(spark, folder):
 
     Groups: nested stack (outer fold o, inner fold i: o*10 + i), final stack
     (90..94), contiguous cross-validation (100..104) and all training events
-    (200).  Boosting costs the same number of Spark jobs for one group as for
-    all of them, so every model query of a session reuses this single fit.
+    (200).  The passes over the rows are shared by all groups.
     Returns ``(models, fits, [nested layout, final layout])``.
     """
 
