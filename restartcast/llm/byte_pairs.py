@@ -121,7 +121,7 @@ class BytePairs:
         return _with(self._ranks, lambda ranks: _fold(ranks, word))
 
     def frequent_words(self, docs: DataFrame, text: str, most: int, sampled: int) -> dict[str, bytes]:
-        """Tokens (as 32-bit numbers) of the ``most`` most frequent distinct words of about ``sampled`` texts."""
+        """Tokens (as 32-bit numbers) of the words that make up at least one in ``most`` of about ``sampled`` texts; never more than ``most``."""
 
         def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for b in batches:
@@ -130,11 +130,12 @@ class BytePairs:
 
         every = max(1, docs.count() // sampled)
         sample = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(every)) == 0)
-        counts = sample.mapInPandas(words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        top = reliable_checkpoint(counts.orderBy(F.desc("n"), "word").limit(most).select("word")).repartition(12)
+        counts = reliable_checkpoint(sample.mapInPandas(words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        top = counts.where(F.col("n") * most >= total).select("word").repartition(12)
         return {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in top.select("word", self.fold(F.col("word")).alias("ids")).collect()}
 
-    def encode(self, docs: DataFrame, text: str = "text", frequent: int = 32_768, sampled: int = 20_000) -> DataFrame:
+    def encode(self, docs: DataFrame, text: str = "text", frequent: int = 200_000, sampled: int = 20_000) -> DataFrame:
         """``docs`` with ``ids``, the token numbers of ``text``; null and empty texts have none.
 
         ``frequent`` and ``sampled`` bound the distinct words that are folded

@@ -178,7 +178,7 @@ def fit(lattice: Lattice, counts: DataFrame, rounds: int) -> Lattice:
     return lattice
 
 
-def score_documents(docs: DataFrame, vocabulary_path: str, training: Column, rounds: int = 1, discount: float = 0.6, frequent: int = 100_000) -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary_path: str, training: Column, rounds: int = 1, discount: float = 0.6, frequent: int = 500_000) -> DataFrame:
     """Log probability of every document under the lattice, and under a plain word model for comparison.
 
     ``docs`` needs ``doc_id`` and ``text``; ``training`` tells the rows to learn
@@ -187,7 +187,8 @@ def score_documents(docs: DataFrame, vocabulary_path: str, training: Column, rou
     one added to each) and ``score`` (lattice), both to base 10.  Null and
     empty texts are a lone end.  Repeated rows each get their row.  Without
     training rows the vocabulary's own scores hold.  An empty table gives an
-    empty result.  ``frequent`` bounds the words sent to all tasks; it does not
+    empty result.  Words that make up at least one in ``frequent`` of all tokens,
+    which are never more than ``frequent``, go to all tasks; this does not
     change the result.
     """
     counts = reliable_checkpoint(count_words(docs, training))
@@ -206,7 +207,8 @@ def score_documents(docs: DataFrame, vocabulary_path: str, training: Column, rou
             yield b.assign(score=np.logaddexp(p, whole) / math.log(10), base=np.log10(b["c"] + 1.0) - floor, known=(b["c"] > 0).astype("int64"))[["word", "n", "known", "base", "score"]]
 
     table = reliable_checkpoint(counts.mapInPandas(scored, "word binary, n long, known long, base double, score double"))
-    top = table.where(F.length("word") <= 64).orderBy(F.desc("n"), "word").limit(frequent).collect()
+    tokens = table.agg(F.sum("n")).first()[0] or 0
+    top = table.where((F.length("word") <= 64) & (F.col("n") * frequent >= tokens)).collect()
     shared = docs.sparkSession.sparkContext.broadcast({bytes(r["word"]): (r["known"], r["base"], r["score"]) for r in top})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
