@@ -31,8 +31,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     The folder is read from ``spark.checkpoint.dir`` (or an already configured
-    SparkContext checkpoint directory).  Only when neither is set, as in local
-    tests, a fresh private folder is created and registered.
+    SparkContext checkpoint directory).  When neither is set, a local session
+    gets a fresh private folder; on a cluster, whose machines would not share
+    it, this raises RuntimeError.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
@@ -40,6 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="restartcast-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
