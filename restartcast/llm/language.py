@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import tee
 
 import numpy as np
 import pandas as pd
@@ -141,9 +142,14 @@ def train(docs: DataFrame, sampled: int = 4000, words_each: int = 60, seed: int
 
     The sample is the labelled documents of least seeded hash; every language
     weighs the same.  Without labelled texts the tagger knows no language.
+    Tasks send the driver only hashes below a bound that some ``sampled``
+    documents are expected to meet, so what it receives does not grow.
     """
     words = F.split(F.col("text"), r"[\x20\x09-\x0D]+")
-    sample = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"), F.slice(words, 1, words_each).alias("words"))
+    labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
+    bound = min(1.0, 1.2 * sampled / max(1, labelled.count()))
+    place = F.xxhash64(F.lit(seed), "doc_id", "text")
+    sample = labelled.where(place <= int(bound * (2**64 - 1)) - 2**63 if bound < 1 else F.lit(True)).select("lang", place.alias("place"), F.slice(words, 1, words_each).alias("words"))
     rows = [(r["lang"], w.encode("utf-8", "replace")) for r in sample.orderBy("place", "lang").limit(sampled).collect() for w in r["words"] if w]
     languages = sorted({lang for lang, _ in rows})
     rng, chosen, labels = np.random.default_rng(seed), [], []
@@ -199,8 +205,8 @@ def in_known_languages(docs: DataFrame, least: float = 0.3) -> DataFrame:
     columns = docs.columns
 
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            found = next(_identified(iter([b]), tagger))
+        rows, texts = tee(batches)
+        for b, found in zip(rows, _identified(texts, tagger)):
             yield b[((found["lang_pred"] != UNDETERMINED) & (found["score"] >= least)).to_numpy()]
 
     return docs.mapInPandas(kept, docs.schema).select(*columns)
