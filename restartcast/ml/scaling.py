@@ -1,8 +1,8 @@
 """Robust scaling: (x - median) / IQR per feature, fitted on training rows only.
 
-``fit_robust_scaler`` uses Spark's exact ``percentile`` (linear interpolation
-between order statistics) and groups by a training-set id, so the scalers of
-all cross-validation training sets come from one aggregate.  A zero IQR is
+``fit_robust_scalers`` uses exact percentiles (linear interpolation between
+order statistics) and groups by a training-set id, so the scalers of all
+cross-validation training sets come from one job.  A zero IQR is
 replaced by 1 so constant-ish columns such as rare month flags survive.
 ``fit_approx_robust_scaler`` uses ``percentile_approx`` for training sets too
 large for exact percentiles.
@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from restartcast.operators.percentiles import exact_percentiles
+
 
 @dataclass
 class RobustScaler:
@@ -32,17 +34,18 @@ def _element(i: int):
 
 def fit_robust_scalers(df: DataFrame, d: int, group: str | None = None) -> dict:
     """Exact scalers per group value (or under key None), from a ``features`` array column."""
-    aggs = []
-    for i in range(d):
-        aggs.append(F.percentile(_element(i), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"))
-    res = (df.groupBy(group).agg(*aggs) if group else df.agg(*aggs)).collect()
+    key = group or "_all"
+    rows = df.select(key, "features") if group else df.select(F.lit(0).alias(key), "features")
+    found: dict = {}
+    for r in exact_percentiles(rows, key, "features", d, [0.25, 0.5, 0.75]).collect():
+        found.setdefault(r[key] if group else None, np.full((d, 3), np.nan))[r["place"]] = r["q"]
+    if not group:
+        found.setdefault(None, np.full((d, 3), np.nan))
     out = {}
-    for r in res:
-        qs = np.array([[np.nan if v is None else v for v in (r[f"q{i}"] or [None] * 3)] for i in range(d)], dtype=float)
-        center = qs[:, 1]
+    for name, qs in found.items():
         iqr = qs[:, 2] - qs[:, 0]
         scale = np.where((iqr == 0) | np.isnan(iqr), 1.0, iqr)
-        out[r[group] if group else None] = RobustScaler(np.nan_to_num(center), scale)
+        out[name] = RobustScaler(np.nan_to_num(qs[:, 1]), scale)
     return out
 
 

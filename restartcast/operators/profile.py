@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from restartcast.operators.percentiles import exact_percentiles
+
 _PART = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("data", T.BinaryType())])
 _PA_PART = pa.schema([("part", pa.int32()), ("data", pa.binary())])
 
@@ -150,8 +152,9 @@ def histogram(df: DataFrame, variant: str, value: str, max_bins: int = 50) -> Da
         F.count(F.lit(1)).alias("n_total"),
         F.min("x").alias("mn"),
         F.max("x").alias("mx"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
     )
+    quartiles = exact_percentiles(v.select("variant", F.array("x").alias("values")), "variant", "values", 1, [0.25, 0.75])
+    stats = stats.join(quartiles.select("variant", "q"), "variant")
     iqr = F.col("q")[1] - F.col("q")[0]
     fd = F.ceil((F.col("mx") - F.col("mn")) / (F.lit(2.0) * iqr * F.pow(F.col("n_total").cast("double"), F.lit(-1.0 / 3.0))))
     b = F.greatest(F.when(iqr > 0, F.least(F.lit(max_bins), fd)).otherwise(F.ceil(F.sqrt(F.col("n_total")))), F.lit(1))
