@@ -4,14 +4,14 @@ Each function takes ``(spark, folder)``.  Complete training events (all 42
 features and a label) are checkpointed once per folder so the many passes of
 iterative solvers re-read a small materialised table instead of recomputing
 the feature job.  Fitted models are memoised per session and folder, so the
-queries of one run (leaderboard, stack, forecast) share their fits.
+queries of one run (leaderboard, stack, forecast) share their fits, until a
+table in the folder is written anew.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,9 @@ from restartcast.ml.models import D, ElasticNet, Huber, KernelRidge, Lasso, coef
 from restartcast.ml.scaling import fit_approx_robust_scaler, fit_robust_scalers
 from restartcast.plans.panel_jobs import feature_job
 from restartcast.schema import FEATURES
-from restartcast.session import checkpoint_dir, reliable_checkpoint
+from restartcast.session import output_folder, reliable_checkpoint
 from restartcast.sources.csv_sink import read_prediction_csv, write_prediction_csv
+from restartcast.sources.panel import tables_version
 
 KEYS = ["source", "line_no", "unit_id", "reading_date"]
 ROW_KEY = ["source", "line_no"]
@@ -36,10 +37,10 @@ _MEMO: dict = {}
 
 
 def _memo(spark: SparkSession, folder: str, name: str, build):
-    key = (id(spark), os.path.abspath(folder), name)
-    if key not in _MEMO:
-        _MEMO[key] = build()
-    return _MEMO[key]
+    key, version = (id(spark), folder, name), tables_version(spark, folder)
+    if key not in _MEMO or _MEMO[key][0] != version:
+        _MEMO[key] = version, build()
+    return _MEMO[key][1]
 
 
 def boost_params() -> BoostParams:
@@ -228,6 +229,21 @@ def cv_mape(spark: SparkSession, folder: str) -> DataFrame:
     return _cv_mape_of(spark, folder, Lasso(alpha=0.0005), "lasso")
 
 
+def elastic_net_cv_mape(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated MAPE of the elastic net on five contiguous folds."""
+    return _cv_mape_of(spark, folder, ElasticNet(alpha=0.0005, l1_ratio=0.99), "elastic_net")
+
+
+def huber_cv_mape(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated MAPE of the Huber model on five contiguous folds."""
+    return _cv_mape_of(spark, folder, Huber(alpha=0.05, epsilon=0.1), "huber")
+
+
+def boosted_trees_cv_mape(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated MAPE of the boosted trees on five contiguous folds, with all their trees."""
+    return _cv_mape_of(spark, folder, E.BoostedTrees(boost_params()), "boosted_trees")
+
+
 def kernel_ridge_cv_mape(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated MAPE of the unscaled kernel ridge base model."""
     return _cv_mape_of(spark, folder, KernelRidge(alpha=60.0, coef0=2.5), "kernel_ridge")
@@ -441,11 +457,6 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- output
 
 
-def output_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint location for query outputs."""
-    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
-
-
 def prediction_file_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write ``Id,target`` for every test event and return the file read back."""
     out = out or output_folder(spark, "predictions")

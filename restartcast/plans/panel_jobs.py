@@ -7,34 +7,45 @@ a lazy DataFrame.  They all share the stages of ``FeatureJob``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from restartcast.functions.columns import log1p_guarded, month_flag_columns
 from restartcast.operators import history as H
 from restartcast.plans.features import EVENT_KEYS, FeatureJob
 from restartcast.schema import FEATURES, PANEL_COLUMNS
-from restartcast.sources.panel import ingest_panels, load_tables
+from restartcast.session import output_folder
+from restartcast.sources.panel import ingest_panels, load_tables, read_panel, tables_version
 
-_JOBS: dict[tuple[int, str], FeatureJob] = {}
+_JOBS: dict[tuple[int, str], tuple[tuple, FeatureJob]] = {}
 
 
 def feature_job(spark: SparkSession, folder: str, **options) -> FeatureJob:
-    """The feature job over the tables in ``folder`` (one lazy plan per session and folder)."""
+    """The feature job over the tables in ``folder`` (one lazy plan per session and folder, until a table changes)."""
     if options:
         return FeatureJob(load_tables(spark, folder), **options)
-    key = (id(spark), folder)
-    job = _JOBS.get(key)
-    if job is None or job.tables.train.sparkSession is not spark:
+    key, version = (id(spark), folder), tables_version(spark, folder)
+    known, job = _JOBS.get(key, (None, None))
+    if known != version or job.tables.train.sparkSession is not spark:
         job = FeatureJob(load_tables(spark, folder))
-        _JOBS[key] = job
+        _JOBS[key] = version, job
     return job
 
 
-def panel_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Both panels as one typed table with their source; NaN becomes NULL, nothing is dropped."""
-    t = load_tables(spark, folder)
-    return ingest_panels(t.train, t.score)
+def _stored(table: DataFrame, out: str) -> DataFrame:
+    """Write a table as Parquet, in place of an earlier one at ``out``, and read it back."""
+    table.write.mode("overwrite").parquet(out)
+    return table.sparkSession.read.parquet(out)
+
+
+def panel_ingest(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Both panels as one typed table with their source; NaN becomes NULL, nothing is dropped.
+
+    The table is written to ``out``, by default a fresh folder at the shared
+    checkpoint location.  ``fmt`` is the form of the panels: parquet or csv.
+    """
+    train, score = (read_panel(spark, f"{folder}/{name}.{fmt}", fmt) for name in ("unit_readings", "scoring_readings"))
+    return _stored(ingest_panels(train, score), out or output_folder(spark, "panel"))
 
 
 def marker_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,14 +161,24 @@ def month_flags(spark: SparkSession, folder: str) -> DataFrame:
     return k.select(*EVENT_KEYS, F.month("reading_date").cast("int").alias("month"), *month_flag_columns("reading_date"))
 
 
-def event_feature_build(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per restart event with its split, 42 model features and log label."""
-    return feature_job(spark, folder).features
+def event_feature_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One row per restart event with its split, 42 model features and log label.
+
+    The table is written to ``out``, by default a fresh folder at the shared checkpoint location.
+    """
+    return _stored(feature_job(spark, folder).features, out or output_folder(spark, "event_features"))
+
 
+def feature_matrix(spark: SparkSession, folder: str, report: Observation | None = None) -> DataFrame:
+    """Ordered feature arrays, labels and the fit flag of every event.
 
-def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Ordered feature arrays, labels and the fit flag of every event."""
-    return feature_job(spark, folder).feature_matrix.select(*EVENT_KEYS, "split", "features", "label", "complete")
+    While the rows are computed, Spark also counts the training events that no
+    model can use for their NULLs: ``report.get["train_rows_left_out"]``, or the
+    metric ``feature_matrix`` for listeners of the session.
+    """
+    rows = feature_job(spark, folder).feature_matrix.select(*EVENT_KEYS, "split", "features", "label", "complete")
+    left_out = F.count_if((F.col("split") == "train") & ~F.col("complete"))
+    return rows.observe(report or "feature_matrix", left_out.alias("train_rows_left_out"))
 
 
 def expm1_restore(spark: SparkSession, folder: str) -> DataFrame:

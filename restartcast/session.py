@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +50,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared checkpoint location for query outputs."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def reliable_checkpoint(df, eager: bool = True):
     """Cut a DataFrame's lineage by writing it to the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
@@ -65,7 +72,6 @@ def ship_package(spark: SparkSession) -> None:
     ``spark-submit --py-files`` instead; this covers notebooks and local runs
     started from another working directory.
     """
-    import os
     import zipfile
 
     sc = spark.sparkContext

@@ -1,7 +1,7 @@
 """Typed scans of the panels.
 
 Panels are read with the declared 30-column schema (Parquet by default, CSV
-with a header as the exported alternative).  NaN in any double column becomes
+with a header as the exported alternative, whose columns may come in any order).  NaN in any double column becomes
 NULL; every other stored value is kept as it is, including zeros, the error
 code -999 and out-of-domain values.  Filters and projections written after
 these scans are pushed into the Parquet reader by Catalyst.
@@ -27,10 +27,11 @@ from restartcast.schema import (
 
 
 def _scan(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("nanValue", "NaN").csv(path)
-    return reader.format(fmt).load(path)
+        # Read as text and cast by name: a field that does not fit its type fails instead of becoming NULL.
+        lines = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+        return lines.select(*[F.col(f.name).cast(f.dataType) for f in schema])
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def read_panel(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -83,3 +84,20 @@ def load_tables(
         score=read_panel(spark, path(score_name), fmt),
         fixes=read_fixes(spark, path(fixes_name), fmt),
     )
+
+
+def tables_version(spark: SparkSession, folder: str) -> tuple:
+    """Size and time of the three tables in a folder, which change when a table is written anew.
+
+    A table stored as a folder is dated by the ``_SUCCESS`` file that each write renews, if it has one.
+    """
+    jvm = spark.sparkContext._jvm
+    found = []
+    for name in ("unit_readings", "scoring_readings", "marker_fixes"):
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{name}.parquet"))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        mark = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+        content = fs.getContentSummary(path)
+        dated = mark if fs.exists(mark) else path
+        found.append((content.getLength(), content.getFileCount(), fs.getFileStatus(dated).getModificationTime()))
+    return tuple(found)
