@@ -28,15 +28,10 @@ def exact_percentiles(df: DataFrame, group: str, values: str, width: int, fracti
     few, as training sets or variants are.
     """
     infinity = float("inf")
-    sides = [min(1.0, max(0.0, f + side)) for f in fractions for side in (-MARGIN, MARGIN)]
-    found = df.groupBy(group).agg(
-        F.array(
-            *[
-                F.struct(F.count(F.get(values, F.lit(i))).alias("n"), F.percentile_approx(F.get(values, F.lit(i)), sides, int(4 / MARGIN)).alias("at"))
-                for i in range(width)
-            ]
-        ).alias("found")
-    )
+    sides = ", ".join(f"{min(1.0, max(0.0, f + side))}D" for f in fractions for side in (-MARGIN, MARGIN))
+    places = (f"get({values}, {i})" for i in range(width))
+    bounds = ", ".join(f"struct(count({v}) AS n, percentile_approx({v}, array({sides}), {int(4 / MARGIN)}) AS at)" for v in places)
+    found = df.groupBy(group).agg(F.expr(f"array({bounds})").alias("found"))
     enclosures = found.select(group, F.posexplode("found").alias("place", "e")).select(group, "place", F.col("e.n").alias("n"), F.col("e.at").alias("at"))
     rows = df.select(group, F.posexplode(values).alias("place", "x")).where(F.col("x").isNotNull())
     x = F.col("x").cast("double")
