@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restartcast.llm.sampling import least_hashed
+
 UNDETERMINED = "und"
 #: Longest piece of a word that is read at once, in bytes.
 PIECE = 24
@@ -142,15 +144,11 @@ def train(docs: DataFrame, sampled: int = 4000, words_each: int = 60, seed: int
 
     The sample is the labelled documents of least seeded hash; every language
     weighs the same.  Without labelled texts the tagger knows no language.
-    Tasks send the driver only hashes below a bound that some ``sampled``
-    documents are expected to meet, so what it receives does not grow.
     """
     words = F.split(F.col("text"), r"[\x20\x09-\x0D]+")
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
-    bound = min(1.0, 1.2 * sampled / max(1, labelled.count()))
-    place = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sample = labelled.where(place <= int(bound * (2**64 - 1)) - 2**63 if bound < 1 else F.lit(True)).select("lang", place.alias("place"), F.slice(words, 1, words_each).alias("words"))
-    rows = [(r["lang"], w.encode("utf-8", "replace")) for r in sample.orderBy("place", "lang").limit(sampled).collect() for w in r["words"] if w]
+    sample = least_hashed(labelled, ["lang", F.slice(words, 1, words_each).alias("words")], sampled, seed)
+    rows = [(lang, w.encode("utf-8", "replace")) for lang, own in sample for w in own if w]
     languages = sorted({lang for lang, _ in rows})
     rng, chosen, labels = np.random.default_rng(seed), [], []
     for i, language in enumerate(languages):

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restartcast.llm.sampling import least_hashed
+
 KINDS = ("email", "ip", "card", "phone")
 #: Longest entity in atoms; plain text is cut into single atoms.
 LONGEST = 6
@@ -246,7 +248,7 @@ def train(docs: DataFrame, sampled: int = 3000, examples: int = 800, seed: int =
     """
     rng = np.random.default_rng(seed)
     has_trigger = F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000)
-    rows = docs.where(has_trigger).select("text", F.xxhash64(F.lit(seed), "text").alias("place")).orderBy("place", "text").limit(sampled).select("text").toLocalIterator()
+    rows = least_hashed(docs.where(has_trigger), ["text"], sampled, seed)
     found: list[list[tuple]] = [[] for _ in range(len(KINDS) + 1)]
     for (text,) in rows:
         spans = pattern_spans(text)
