@@ -1,8 +1,10 @@
 """Exact per-entity positions and lags that stay balanced under skew.
 
 A plain ``Window.partitionBy(entity)`` sends an entity's whole history to one
-task, so an entity holding a third of all rows would stall the job.  Here an
-entity's ordered rows are cut into bounded pieces instead:
+task.  That is right for entities of up to ``chunk_rows`` rows, and then no
+other shuffle of the rows is needed.  An entity holding a third of all rows
+would stall the job, so the ordered rows of larger ones are cut into bounded
+pieces:
 
 1. *Blocks.*  The block key is the order key with its last (unique, integral)
    column divided by ``block_rows``, so a block never holds more than
@@ -35,6 +37,34 @@ DEFAULT_BLOCK_ROWS = 1 << 16
 DEFAULT_CHUNK_ROWS = 1 << 20
 
 
+def _block_map(rows: DataFrame, blk: list[str], halo: int, chunk_rows: int) -> DataFrame:
+    """Start position and chunk of every block, and once more for blocks that the next chunk looks back at (``_halo``)."""
+    entity, *within = blk
+    w_blocks = Window.partitionBy(entity).orderBy(*within).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        rows.groupBy(*blk)
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+        .withColumn("_start", F.coalesce(F.sum("_cnt").over(w_blocks), F.lit(0)).cast("long"))
+        .withColumn("_chunk", F.floor(F.col("_start") / F.lit(chunk_rows)).cast("long"))
+    )
+    block_map = starts.select(*blk, "_start", "_chunk", F.lit(False).alias("_halo"))
+    if halo == 0:
+        return block_map
+    w_chunks = Window.partitionBy(entity).orderBy("_chunk")
+    following = (
+        starts.groupBy(entity, "_chunk")
+        .agg(F.min("_start").alias("_first"))
+        .select(entity, "_chunk", F.lead("_chunk").over(w_chunks).alias("_next_chunk"), F.lead("_first").over(w_chunks).alias("_next_first"))
+        .where(F.col("_next_chunk").isNotNull())
+    )
+    copies = (
+        starts.join(following, [entity, "_chunk"])
+        .where(F.col("_start") + F.col("_cnt") > F.col("_next_first") - F.lit(halo))
+        .select(*blk, "_start", F.col("_next_chunk").alias("_chunk"), F.lit(True).alias("_halo"))
+    )
+    return block_map.unionByName(copies)
+
+
 def positions_and_lags(
     df: DataFrame,
     entity: str,
@@ -64,31 +94,14 @@ def positions_and_lags(
     for name, (expr, _) in lags.items():
         base = base.withColumn(f"_v_{name}", expr)
 
-    counts = base.groupBy(*blk).agg(F.count(F.lit(1)).alias("_cnt"))
-    w_blocks = Window.partitionBy(entity).orderBy(*prefix, "_blk")
-    starts = counts.withColumn(
-        "_start",
-        F.coalesce(F.sum("_cnt").over(w_blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long"),
-    ).withColumn("_chunk", F.floor(F.col("_start") / F.lit(chunk_rows)).cast("long"))
-
-    block_map = starts.select(*blk, "_start", "_chunk", F.lit(False).alias("_halo"))
-    if halo > 0:
-        firsts = starts.groupBy(entity, "_chunk").agg(F.min("_start").alias("_first"))
-        w_chunks = Window.partitionBy(entity).orderBy("_chunk")
-        following = firsts.select(
-            entity,
-            "_chunk",
-            F.lead("_chunk").over(w_chunks).alias("_next_chunk"),
-            F.lead("_first").over(w_chunks).alias("_next_first"),
-        ).where(F.col("_next_chunk").isNotNull())
-        copies = (
-            starts.join(following, [entity, "_chunk"])
-            .where(F.col("_start") + F.col("_cnt") > F.col("_next_first") - F.lit(halo))
-            .select(*blk, "_start", F.col("_next_chunk").alias("_chunk"), F.lit(True).alias("_halo"))
-        )
-        block_map = block_map.unionByName(copies)
-
-    rows = base.join(broadcast_if_small(block_map, broadcast_rows), blk)
+    # At most one entity for each chunk_rows rows is heavy, so this side stays small.
+    heavy = df.groupBy(entity).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > chunk_rows).select(entity)
+    if heavy.isEmpty():
+        rows = base.withColumns({"_start": F.lit(0), "_chunk": F.lit(0), "_halo": F.lit(False)})
+    else:
+        blocks = _block_map(base.join(F.broadcast(heavy), entity, "left_semi"), blk, halo, chunk_rows)
+        whole = {"_start": F.coalesce("_start", F.lit(0)), "_chunk": F.coalesce("_chunk", F.lit(0)), "_halo": F.coalesce("_halo", F.lit(False))}
+        rows = base.join(broadcast_if_small(blocks, broadcast_rows), blk, "left").withColumns(whole)
     w = Window.partitionBy(entity, "_chunk").orderBy(*order)
     cols = [
         (F.first("_start").over(w) + F.row_number().over(w)).cast("int").alias(pos_col),

@@ -37,7 +37,7 @@ from restartcast.functions.columns import row_min
 from restartcast.operators.repair import repair_markers
 from restartcast.operators.sequence import DEFAULT_BLOCK_ROWS, DEFAULT_CHUNK_ROWS
 from restartcast.operators.sizing import DEFAULT_BROADCAST_ROWS
-from restartcast.schema import DEFAULT_CUTOFF, FEATURES, PANEL_COLUMNS, SCORE, TRAIN
+from restartcast.schema import DEFAULT_CUTOFF, FEATURES, SCORE, TRAIN
 from restartcast.sources.panel import PanelTables, with_source
 
 EVENT_KEYS = ["source", "line_no", "unit_id", "reading_date"]
@@ -144,7 +144,3 @@ def assemble_features(features: DataFrame) -> DataFrame:
         F.col("log_label"),
         F.col("target"),
     )
-
-
-def panel_columns() -> list[str]:
-    return ["source", *PANEL_COLUMNS]

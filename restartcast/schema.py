@@ -55,10 +55,9 @@ FIXES_SCHEMA = T.StructType(
     ]
 )
 
-# Source labels and their order inside one unit's combined history.
+# Source labels; training rows come first in a unit's combined history.
 TRAIN = "train"
 SCORE = "score"
-SOURCE_RANK = {TRAIN: 0, SCORE: 1}
 
 # Roles of the panel columns.
 ENTITY = "unit_id"
@@ -81,12 +80,6 @@ DOMAINS: list[tuple[str, int | None, int | None]] = (
     + [(c, 0, None) for c in ("var14", "var19", "var20")]
 )
 
-# Columns that are log-transformed as ln(1 + x).
-LOG_COLUMNS = [
-    "var1", "var2", "var3", "var4", "var5", "var6", "var7", "var8", "var9",
-    "var15", "var20", "var22", "var23", "target",
-]
-
 # The 42 model features, in model order.
 FEATURES: list[str] = (
     ["var1"]
