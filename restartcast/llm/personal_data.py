@@ -1,11 +1,10 @@
 """Personal data in texts: fixed patterns, and a semi-Markov conditional random field for what they miss.
 
-The field reads the stretches of a text that hold digits or an at sign, also a
-written one.  A
-stretch is cut into segments of one to six atoms (runs without white space);
-features of the whole segment, such as its digits, separators and checksum,
-score it as an address, number or plain text, and dynamic programming chooses
-boundaries and types together.
+The field reads the stretches of a text around digits and at signs, also
+written ones, as far as an entity could reach.  A stretch is cut into segments
+of one to nine atoms (runs without white space); features of the whole segment,
+such as its digits, separators and checksum, score it as an address, number or
+plain text, and dynamic programming chooses boundaries and types together.
 
 It learns from the patterns' own finds in a bounded sample of texts, each also
 written in ways that the patterns do not match.
@@ -14,7 +13,7 @@ written in ways that the patterns do not match.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -25,8 +24,10 @@ from pyspark.sql import functions as F
 from restartcast.llm.sampling import least_hashed
 
 KINDS = ("email", "ip", "card", "phone")
-#: Longest entity in atoms; plain text is cut into single atoms.
-LONGEST = 6
+#: Longest entity in atoms, as in "ann at mail dot example dot co dot uk"; plain text is cut into single atoms.
+LONGEST = 9
+#: Longest entity of several atoms in characters.
+WIDEST = 120
 
 _MAIL_TAIL = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _MAIL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -35,7 +36,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _ATOM = re.compile(r"[^ \t-\r]+")
-_TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]")
+# The last branch is the word "at" before a host whose dots may be written out.
+_TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]|at(?<![^ \t-\r]at)(?=[ \t-\r]++[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]|[ \t-\r]*+[(\[]dot[)\]]|[ \t-\r]++dot[ \t-\r]))")
+_WRITTEN_AT = re.compile(r"@|[(\[]at[)\]]|\Aat\Z")
+_WRITTEN_MAIL = re.compile(
+    r"[A-Za-z0-9._%+-]++(?:\s*+(?:@|[(\[]at[)\]])\s*+|\s++at\s++)[A-Za-z0-9-]++(?:(?:\.|\s*+[(\[]dot[)\]]\s*+|\s++dot\s++)[A-Za-z0-9-]++)++"
+)
 
 Span = tuple[int, int, int]
 
@@ -72,31 +78,64 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Neighbouring atoms (start, end) around digits and at signs; words up to two atoms away belong to a stretch."""
-    atoms, last = [], -1
-    at = _TRIGGER.search(text)
-    while at:
-        start = at.start()
-        while start > max(last, 0) and not text[start - 1].isspace():
-            start -= 1
-        atom = _ATOM.match(text, start)
-        if atom is None:
-            at = _TRIGGER.search(text, at.end())
+def stretches(text: str, known: Sequence[Span] = ()) -> Iterator[list[tuple[int, int]]]:
+    """Atoms (start, end) around digits and at signs, with all atoms on both sides that the longest entity could take in.
+
+    Atoms that touch a ``known`` span (in order) belong to no stretch.
+    """
+    reach, atoms, since, at = LONGEST - 1, [], None, 0
+    trigger = _TRIGGER.search(text)
+    for m in _ATOM.finditer(text) if trigger else ():
+        start, end = m.span()
+        while at < len(known) and known[at][2] <= start:
+            at += 1
+        taken = at < len(known) and known[at][0] < end
+        triggered = trigger is not None and trigger.start() < end
+        if triggered:
+            trigger = _TRIGGER.search(text, end)
+        if taken:
+            if since is not None:
+                yield atoms[: len(atoms) - max(0, since - reach)]
+            atoms, since = [], None
             continue
-        if atoms and atom.start() - atoms[-1][1] > 12:
-            yield atoms
-            atoms = []
-        if atoms:
-            atoms += [(atoms[-1][1] + m.start(), atoms[-1][1] + m.end()) for m in _ATOM.finditer(text[atoms[-1][1] : start])]
-        atoms.append((atom.start(), atom.end()))
-        last = atom.end()
-        at = _TRIGGER.search(text, last)
-    if atoms:
-        yield atoms
-
-
-def _features(text: str, before: str) -> list[float]:
+        atoms.append((start, end))
+        if triggered:
+            since = 0
+        elif since is not None:
+            since += 1
+            if since == 2 * reach:
+                yield atoms[:-reach]
+                atoms, since = atoms[-reach:], None
+        elif trigger is None:
+            return
+        elif len(atoms) > reach:
+            del atoms[0]
+    if since is not None:
+        yield atoms[: len(atoms) - max(0, since - reach)]
+
+
+def _segments_from(text: str, atoms: list[tuple[int, int]], i: int) -> Iterator[tuple[int, bool]]:
+    """Segments that begin with atom ``i``: the atom after the last, and whether the segment can be an entity.
+
+    An entity has an at sign, or has digits and no word without digits.
+    """
+    at = digits = word = False
+    for j in range(i + 1, min(i + LONGEST, len(atoms)) + 1):
+        start, end = atoms[j - 1]
+        if j > i + 1 and end - atoms[i][0] > WIDEST:
+            return
+        atom = text[start:end]
+        at = at or _WRITTEN_AT.search(atom) is not None
+        if _DIGIT.search(atom):
+            digits = True
+        elif any(map(str.isalpha, atom)):
+            word = True
+        entity = at or (digits and not word)
+        if entity or j == i + 1:
+            yield j, entity
+
+
+def _features(text: str, before: str, after: str) -> list[float]:
     """What a whole segment looks like; the first value is constant."""
     digits = "".join(c for c in text if "0" <= c <= "9")
     letters = sum(c.isalpha() for c in text)
@@ -104,17 +143,19 @@ def _features(text: str, before: str) -> list[float]:
     inner = re.sub("[A-Za-z0-9]+", "", text.strip(".,;:!?()"))
     numbers = [int(g[:4]) for g in groups]
     n = len(digits)
+    goes_on = after.startswith(("dot ", "(dot)", "[dot]"))
     return [
         1.0,
         *(float(low <= n <= high) for low, high in ((0, 0), (1, 6), (7, 9), (10, 11), (12, 13), (14, 19), (20, 10**9))),
         float("@" in text and letters > 3),
         float("@" in text and "." in text.rpartition("@")[2].strip(".,;")),
+        float(_WRITTEN_MAIL.fullmatch(text.strip(".,;:!?()<>\"'")) is not None and not goes_on),
         float("(at)" in text or "[at]" in text or " at " in text),
         float("(dot)" in text or "[dot]" in text or " dot " in text),
         float(letters == 0),
         min(letters, 20) / 10,
         float(len(groups) == 4 and max(numbers) <= 255),
-        float(len(groups) == 4 and n <= 12 and set(inner) <= set(". ") and "." in inner),
+        float(len(groups) == 4 and n <= 12 and set(inner) <= set(". []") and "." in inner),
         float(14 <= n <= 19 and passes_luhn(digits)),
         float(text.startswith(("+", "(", "00"))),
         float(n in (10, 11) and groups[-1:] != [] and len(groups[-1]) == 4 and len(groups) >= 3),
@@ -123,6 +164,7 @@ def _features(text: str, before: str) -> list[float]:
         float(not text[-1].isalnum()),
         text.count(" ") / 2,
         float(before.endswith((":", "="))),
+        float(goes_on),
     ]
 
 
@@ -131,49 +173,51 @@ class SegmentField:
 
     def __init__(self):
         self.types = len(KINDS) + 1
-        self.weights = np.zeros((self.types, len(_features("0", ""))))
+        self.weights = np.zeros((self.types, len(_features("0", "", ""))))
         self.moves = np.zeros((self.types, self.types))
 
-    def _segments(self, text: str, atoms: list[tuple[int, int]]) -> dict[tuple[int, int], np.ndarray]:
-        """Features of every segment of at most LONGEST atoms, by first atom and the one after the last."""
-        return {
-            (i, j): np.array(_features(text[atoms[i][0] : atoms[j - 1][1]], text[max(0, atoms[i][0] - 3) : atoms[i][0]].rstrip()))
-            for i in range(len(atoms))
-            for j in range(i + 1, min(i + LONGEST, len(atoms)) + 1)
-            if atoms[j - 1][1] - atoms[i][0] <= 120 or j == i + 1
-        }
-
-    def _scores(self, segments: dict[tuple[int, int], np.ndarray]) -> dict[tuple[int, int], np.ndarray]:
-        scores = {}
-        for (i, j), x in segments.items():
-            scores[i, j] = s = self.weights @ x
+    def _scored(self, text: str, atoms: list[tuple[int, int]], i: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Segments that begin with atom ``i``: the atom after the last, features, and the score of each type."""
+        start = atoms[i][0]
+        before = text[max(0, start - 3) : start].rstrip()
+        for j, entity in _segments_from(text, atoms, i):
+            end = atoms[j - 1][1]
+            x = np.array(_features(text[start:end], before, text[end : end + 6].lstrip()))
+            s = self.weights @ x
             if j > i + 1:
                 s[0] = -np.inf
-        return scores
+            if not entity:
+                s[1:] = -np.inf
+            yield j, x, s
 
     def best(self, text: str, atoms: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-        """The best segmentation: (first atom, atom after the last, type)."""
-        scores, n = self._scores(self._segments(text, atoms)), len(atoms)
-        value, back = np.full((n + 1, self.types), -np.inf), {}
-        value[0, 0] = 0
-        for j in range(1, n + 1):
-            for i in range(max(0, j - LONGEST), j):
-                if (i, j) in scores:
-                    way = value[i][:, None] + self.moves + scores[i, j]
-                    source = way.argmax(axis=0)
-                    for t in np.flatnonzero(way.max(axis=0) > value[j]):
-                        value[j, t], back[j, t] = way[source[t], t], (i, int(source[t]))
+        """The best segmentation: (first atom, atom after the last, type).
+
+        Features are computed as the search goes; of each atom only the way back is kept.
+        """
+        n, value = len(atoms), {0: np.full(self.types, -np.inf)}
+        value[0][0] = 0
+        length, source = (np.zeros((n + 1, self.types), np.uint8) for _ in range(2))
+        for i in range(n):
+            way = value.pop(i)[:, None] + self.moves
+            origin, entered = way.argmax(axis=0), way.max(axis=0)
+            for j, _, s in self._scored(text, atoms, i):
+                old, new = value.setdefault(j, np.full(self.types, -np.inf)), entered + s
+                better = new > old
+                old[better], length[j, better], source[j, better] = new[better], j - i, origin[better]
         found, j, t = [], n, int(value[n].argmax())
         while j:
-            i, source = back[j, t]
+            i = j - int(length[j, t])
             found.append((i, j, t))
-            j, t = i, source
+            j, t = i, int(source[j, t])
         return found[::-1]
 
     def gradient(self, text: str, atoms: list[tuple[int, int]], gold: list[tuple[int, int, int]]) -> tuple[float, np.ndarray, np.ndarray]:
         """Log likelihood of a segmentation and its gradients, by forward and backward sums over all segmentations."""
-        segments, n = self._segments(text, atoms), len(atoms)
-        scores = self._scores(segments)
+        n, segments, scores = len(atoms), {}, {}
+        for i in range(n):
+            for j, x, s in self._scored(text, atoms, i):
+                segments[i, j], scores[i, j] = x, s
         forward, backward = (np.full((n + 1, self.types), -np.inf) for _ in range(2))
         forward[0, 0], backward[n] = 0, 0
         for i, j in sorted(scores, key=lambda s: s[1]):
@@ -234,7 +278,7 @@ def _example(left: str, value: str, right: str, kind: int) -> tuple | None:
     atoms = [m.span() for m in _ATOM.finditer(text)]
     start = text.index(value) if value else 0
     inside = [i for i, (a, b) in enumerate(atoms) if kind >= 0 and a < start + len(value) and b > start]
-    if len(inside) > LONGEST or not atoms:
+    if len(inside) > LONGEST or (len(inside) > 1 and len(value) > WIDEST) or not atoms:
         return None
     gold = [(i, i + 1, 0) for i in range(len(atoms)) if i not in inside]
     return text, atoms, sorted(gold + ([(inside[0], inside[-1] + 1, kind + 1)] if inside else []))
@@ -255,10 +299,9 @@ def train(docs: DataFrame, sampled: int = 3000, examples: int = 800, seed: int =
         for start, kind, end in spans:
             left, right = text[max(0, start - 40) : start].split()[-2:], text[end : end + 40].split()[:2]
             found[kind].append((" ".join(left), text[start:end], " ".join(right)))
-        for atoms in stretches(text):
-            a, b = atoms[0][0], min(atoms[-1][1], atoms[0][0] + 80)
-            if not any(s < b and e > a for s, _, e in spans):
-                found[-1].append(("", text[a:b], ""))
+        for atoms in stretches(text, spans):
+            at = _TRIGGER.search(text, atoms[0][0]).start()
+            found[-1].append(("", text[max(atoms[0][0], at - 20) : min(atoms[-1][1], at + 80)], ""))
     cases = []
     for kind, own in enumerate(found):
         for k in rng.permutation(len(own))[: examples // len(found)]:
@@ -266,7 +309,8 @@ def train(docs: DataFrame, sampled: int = 3000, examples: int = 800, seed: int =
             if kind == len(KINDS):
                 cases.append(_example(left, value, right, -1))
             else:
-                cases += [_example(left, value, right, kind), _example(left, _rewritten(value, kind, rng), right, kind)]
+                # Some of them end their text.
+                cases += [_example(left, value, right, kind), _example(left, _rewritten(value, kind, rng), right if rng.random() < 0.7 else "", kind)]
     around = [(left, right) for own in found[:-1] for left, _, right in own]
     for k in rng.permutation(len(around))[: examples // 2]:
         cases.append(_example(around[k][0], _plain_number(rng), around[k][1], -1))
@@ -278,16 +322,14 @@ def find_spans(text: str | None, field: SegmentField) -> tuple[list[Span], list[
     text = text or ""
     base = pattern_spans(text)
     added = []
-    for atoms in stretches(text):
-        if all(any(s <= a and b <= e + 3 for s, _, e in base) for a, b in atoms):
-            continue
+    for atoms in stretches(text, base):
         for at in range(0, len(atoms), 200):
             part = atoms[at : at + 200]
             for i, j, kind in field.best(text, part):
                 start, end = part[i][0], part[j - 1][1]
                 while end > start + 1 and text[end - 1] in ".,;:!?":
                     end -= 1
-                if kind and not any(s < end and e > start for s, _, e in base):
+                if kind:
                     added.append((start, kind - 1, end))
     return base, sorted(base + added)
 

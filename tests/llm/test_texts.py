@@ -167,3 +167,30 @@ def test_personal_data(spark, docs, empty):
     assert not masked.where("doc_id < 40 AND text LIKE '%@%'").count()
     assert personal_data.masked_documents(empty).count() == 0
     assert personal_data.find_personal_data(docs, field).count() == docs.count()
+
+
+@pytest.fixture(scope="module")
+def field(spark):
+    # The persons, addresses and numbers are made up for this test.
+    names, hosts = ("ann.lee", "bob", "c_diaz", "dora.k", "emil"), ("example.org", "mail.example.com", "example.net")
+    texts = [
+        f"Write to {names[i % 5]}@{hosts[i % 3]} or call +1 ({300 + i}) 555-0{100 + i} and pay 4111 1111 1111 1111 from 10.20.{i}.40 today. "
+        f"We met at noon in {1950 + i}, look at the {i} houses on the hill"
+        for i in range(80)
+    ]
+    return personal_data.train(table(spark, [(i, t, "en", "s") for i, t in enumerate(texts)]))
+
+
+def test_data_written_for_people_are_found_whole(field):
+    # The persons, addresses and numbers are made up for this test.
+    written = {
+        "email": ["john @ example.com", "john at example.com", "john (at) example.com", "john[at]example[dot]com", "john at example dot com", "john at mail dot example dot com"],
+        "ip": ["10 . 20 . 30 . 40", "10[.]20[.]30[.]40"],
+        "card": ["4111.1111.1111.1111", "4111  1111  1111  1111"],
+        "phone": ["(336) 555-0142", "336-555-0142", "336.555.0142", "001 336 555 0142"],
+    }
+    sentences = ("you can send it to {} before the end of the week", "{}", "the old man said that {}, was his")
+    cases = [(s.format(form), [(kind, form)]) for kind, forms in written.items() for form in forms for s in sentences]
+    cases += [(text, []) for text in ("we looked at the house. Then it was late", "he was at home at 5 and at work at 9", "the dot at the end")]
+    found = [(text, [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.find_spans(text, field)[1]]) for text, _ in cases]
+    assert [f for f, c in zip(found, cases) if f != c] == []
