@@ -117,22 +117,24 @@ def stretches(text: str, known: Sequence[Span] = ()) -> Iterator[list[tuple[int,
 def _segments_from(text: str, atoms: list[tuple[int, int]], i: int) -> Iterator[tuple[int, bool]]:
     """Segments that begin with atom ``i``: the atom after the last, and whether the segment can be an entity.
 
-    An entity has an at sign, or has digits and no word without digits.
+    An entity has an at sign, or has 1 to 19 digits on one line and no word without digits.
+    It does not go on after a comma or the like at the end of an atom.
     """
-    at = digits = word = False
+    at = parted = ended = False
+    digits = 0
     for j in range(i + 1, min(i + LONGEST, len(atoms)) + 1):
         start, end = atoms[j - 1]
         if j > i + 1 and end - atoms[i][0] > WIDEST:
             return
         atom = text[start:end]
         at = at or _WRITTEN_AT.search(atom) is not None
-        if _DIGIT.search(atom):
-            digits = True
-        elif any(map(str.isalpha, atom)):
-            word = True
-        entity = at or (digits and not word)
+        own = len(_DIGIT.findall(atom))
+        digits += own
+        parted = parted or (not own and any(map(str.isalpha, atom))) or (j > i + 1 and "\n" in text[atoms[j - 2][1] : start])
+        entity = not ended and (at or (0 < digits <= 19 and not parted))
         if entity or j == i + 1:
             yield j, entity
+        ended = ended or atom[-1] in ",;!?"
 
 
 def _features(text: str, before: str, after: str) -> list[float]:
@@ -278,7 +280,7 @@ def _example(left: str, value: str, right: str, kind: int) -> tuple | None:
     atoms = [m.span() for m in _ATOM.finditer(text)]
     start = text.index(value) if value else 0
     inside = [i for i, (a, b) in enumerate(atoms) if kind >= 0 and a < start + len(value) and b > start]
-    if len(inside) > LONGEST or (len(inside) > 1 and len(value) > WIDEST) or not atoms:
+    if not atoms or (inside and (inside[-1] + 1, True) not in _segments_from(text, atoms, inside[0])):
         return None
     gold = [(i, i + 1, 0) for i in range(len(atoms)) if i not in inside]
     return text, atoms, sorted(gold + ([(inside[0], inside[-1] + 1, kind + 1)] if inside else []))
@@ -301,7 +303,7 @@ def train(docs: DataFrame, sampled: int = 3000, examples: int = 800, seed: int =
             found[kind].append((" ".join(left), text[start:end], " ".join(right)))
         for atoms in stretches(text, spans):
             at = _TRIGGER.search(text, atoms[0][0]).start()
-            found[-1].append(("", text[max(atoms[0][0], at - 20) : min(atoms[-1][1], at + 80)], ""))
+            found[-1].append(("", text[max(atoms[0][0], at - 20) : min(atoms[-1][1], at + 80)].strip(), ""))
     cases = []
     for kind, own in enumerate(found):
         for k in rng.permutation(len(own))[: examples // len(found)]:
@@ -323,14 +325,12 @@ def find_spans(text: str | None, field: SegmentField) -> tuple[list[Span], list[
     base = pattern_spans(text)
     added = []
     for atoms in stretches(text, base):
-        for at in range(0, len(atoms), 200):
-            part = atoms[at : at + 200]
-            for i, j, kind in field.best(text, part):
-                start, end = part[i][0], part[j - 1][1]
-                while end > start + 1 and text[end - 1] in ".,;:!?":
-                    end -= 1
-                if kind:
-                    added.append((start, kind - 1, end))
+        for i, j, kind in field.best(text, atoms):
+            start, end = atoms[i][0], atoms[j - 1][1]
+            while end > start + 1 and text[end - 1] in ".,;:!?":
+                end -= 1
+            if kind:
+                added.append((start, kind - 1, end))
     return base, sorted(base + added)
 
 

@@ -194,3 +194,11 @@ def test_data_written_for_people_are_found_whole(field):
     cases += [(text, []) for text in ("we looked at the house. Then it was late", "he was at home at 5 and at work at 9", "the dot at the end")]
     found = [(text, [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.find_spans(text, field)[1]]) for text, _ in cases]
     assert [f for f, c in zip(found, cases) if f != c] == []
+
+
+def test_every_number_of_a_long_list_is_found(field):
+    # The numbers are made up for this test.
+    numbers = [f"{336 + i % 50} 555 0{100 + i}" for i in range(400)]
+    for between in ("; ", "\n"):
+        text = between.join(numbers)
+        assert [text[a:b] for a, _, b in personal_data.find_spans(text, field)[1]] == numbers
