@@ -1,11 +1,14 @@
 """Mixing sources to target weights by Sainte-Lague apportionment of equal-token blocks.
 
-Documents are dealt into shards by a seeded hash, so that one source can hold
-any part of the corpus without meeting in one task.  In each shard a source's
-documents lie on a line of words in seeded order, cut into equal blocks.
-Sources get whole numbers of blocks by highest quotients, and each source
-takes that many blocks, starting at a seeded one and going round its line at
-most twice.  Documents thus stay whole except at the two ends of a run.
+A source's documents lie on a line of words in seeded order, cut into equal
+blocks.  Sources get whole numbers of blocks by highest quotients, and each
+source takes that many blocks, starting at a seeded one and going round its line
+at most twice.  Documents thus stay whole except at the two ends of a run.
+
+Documents are dealt into shards by a seeded hash, and a source's line runs
+through its shards in turn.  Only the sizes of shards are summed up along it, so
+one source can hold any part of the corpus without meeting in one task, and the
+number of shards has no part in how much is taken.
 
 Only built-in column functions are used; the result depends on the rows and
 the seed alone.
@@ -86,6 +89,21 @@ def block_quotas(parts: DataFrame, block_words: int) -> DataFrame:
     )
 
 
+def _with_offsets(parts: DataFrame, together: int = 1024) -> DataFrame:
+    """``parts`` (``shard``, ``source``, ``part_size``) with the words of the source in earlier shards as ``offset``.
+
+    Runs of ``together`` shards are summed up first, then the parts within each, so no task meets all parts of a source.
+    """
+    parts = parts.withColumn("run", F.floor(F.col("shard") / together))
+    before = lambda order, size: F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(size)
+    runs = parts.groupBy("run", "source").agg(F.sum("part_size").alias("run_size"))
+    runs = runs.withColumn("earlier", before(Window.partitionBy("source").orderBy("run"), "run_size"))
+    parts = parts.withColumn("within", before(Window.partitionBy("run", "source").orderBy("shard"), "part_size"))
+    return parts.alias("p").join(runs.alias("r"), F.expr("p.run = r.run AND p.source <=> r.source")).select(
+        "p.shard", "p.source", (F.col("earlier") + F.col("within")).alias("offset")
+    )
+
+
 def _overlap(start: Column, end: Column) -> Column:
     """Words [from, to) of a document at [at, at + size) on its line that lie in [start, end)."""
     return F.struct(
@@ -120,29 +138,27 @@ def mix_plan(
     shards = max(1, -(-total // shard_words))
     sized = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "place"), F.lit(shards)))
 
-    parts = sized.groupBy("shard", "source").agg(F.sum("size").alias("part_size"))
-    parts = reliable_checkpoint(parts)
+    parts = reliable_checkpoint(sized.groupBy("shard", "source").agg(F.sum("size").alias("part_size")))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, share, cap)
-    parts = parts.alias("p").join(targets.alias("t"), F.expr("p.source <=> t.source")).select(
-        "p.shard", "p.source", "p.part_size", "t.source_size", "t.target",
-        F.when(F.col("source_size") > 0, F.col("target") * F.col("part_size") / F.col("source_size")).otherwise(0.0).alias("part_target"),
-    )
-    parts = reliable_checkpoint(parts)
-    quotas = block_quotas(parts, block_words)
+    targets = reliable_checkpoint(targets)
+    whole_corpus = targets.select(F.lit(0).alias("shard"), "source", F.col("source_size").alias("part_size"), F.col("target").alias("part_target"))
     blocks = F.ceil(F.col("part_size") / block_words)
     runs = (
-        quotas.withColumn("quota", F.least(F.col("quota"), cap * blocks))
+        block_quotas(whole_corpus, block_words)
+        .withColumn("quota", F.least(F.col("quota"), cap * blocks))
         .withColumn("laps", F.floor(F.col("quota") / blocks).cast("int"))
-        .withColumn("first", F.pmod(F.xxhash64(F.lit(seed), "shard", "source"), blocks) * block_words)
+        .withColumn("first", F.pmod(F.xxhash64(F.lit(seed), "source"), blocks) * block_words)
         .withColumn("last", F.col("first") + (F.col("quota") % blocks) * block_words)
-        .select("shard", "source", "laps", "first", "last", (blocks * block_words).alias("line"))
+        .select("source", "laps", "first", "last", (blocks * block_words).alias("line"))
     )
-    parts = parts.alias("p").join(runs.alias("r"), F.expr("p.shard = r.shard AND p.source <=> r.source"), "left").select(
-        "p.shard", "p.source", "p.source_size", "p.target", "r.laps", "r.first", "r.last", "r.line"
+    runs = targets.alias("t").join(runs.alias("r"), F.expr("t.source <=> r.source"), "left").select("t.*", "r.laps", "r.first", "r.last", "r.line")
+    parts = _with_offsets(parts).alias("p").join(runs.alias("r"), F.expr("p.source <=> r.source")).select(
+        "p.shard", "p.offset", "r.source", "r.source_size", "r.target", "r.laps", "r.first", "r.last", "r.line"
     )
 
     line = Window.partitionBy("shard", "source").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = sized.withColumn("at", F.sum("size").over(line) - F.col("size"))
+    placed = sized.withColumn("within", F.sum("size").over(line) - F.col("size"))
+    at = F.col("p.offset") + F.col("d.within")
     whole = F.struct(F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))
     pieces = F.filter(
         F.concat(
@@ -154,7 +170,8 @@ def mix_plan(
     return (
         placed.alias("d")
         .join(parts.alias("p"), F.expr("d.shard = p.shard AND d.source <=> p.source"))
-        .select("d.doc_id", "d.source", "d.size", "d.place", "p.source_size", "p.target", pieces.alias("pieces"))
+        .select("d.doc_id", "d.source", "d.size", "d.place", "p.source_size", "p.target", "p.laps", "p.first", "p.last", "p.line", at.alias("at"))
+        .select("doc_id", "source", "size", "place", "source_size", "target", pieces.alias("pieces"))
         .withColumn("taken", F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["to"] - p["from"]))
     )
 

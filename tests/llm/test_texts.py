@@ -99,6 +99,15 @@ def test_mix_meets_targets_and_repeats(docs, empty):
     assert mixing.mix_plan(empty).count() == mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_meets_targets_however_many_shards(spark):
+    rows = [(i, "one two three", None, "short") for i in range(600)] + [(1000 + i, f"w{i} " * 100, None, "long") for i in range(200)]
+    for shard_words in (100, 1000, 100_000):
+        plan = mixing.mix_plan(table(spark, rows), shard_words=shard_words).toPandas()
+        sources = plan.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+        assert (sources["taken"] - sources["target"]).abs().max() <= 32
+        assert ((plan["taken"] % plan["size"]) > 0).groupby(plan["source"]).sum().max() <= 2
+
+
 def test_quotas_follow_the_highest_quotients(spark):
     sizes = {"a": 530, "b": 240, "c": 99, "d": 7}
     parts = spark.createDataFrame([(0, s, n, float(n)) for s, n in sizes.items()], "shard long, source string, part_size long, part_target double")
