@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restartcast.llm.sampling import least_hashed
+from restartcast.llm.sampling import least_hashed_of_each
 
 UNDETERMINED = "und"
 #: Longest piece of a word that is read at once, in bytes.
@@ -142,12 +142,13 @@ def held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, sampled: int = 4000, words_each: int = 60, seed: int = 0) -> ByteTagger:
     """A tagger trained on ``words_each`` words of each of at most ``sampled`` labelled documents.
 
-    The sample is the labelled documents of least seeded hash; every language
-    weighs the same.  Without labelled texts the tagger knows no language.
+    The sample is drawn for each language from all its labelled documents, so
+    that rare languages are learned as well, however many documents there are.
+    Without labelled texts the tagger knows no language.
     """
     words = F.split(F.col("text"), r"[\x20\x09-\x0D]+")
-    labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
-    sample = least_hashed(labelled, ["lang", F.slice(words, 1, words_each).alias("words")], sampled, seed)
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    sample = least_hashed_of_each(labelled, "lang", [F.slice(words, 1, words_each).alias("words")], sampled, seed)
     rows = [(lang, w.encode("utf-8", "replace")) for lang, own in sample for w in own if w]
     languages = sorted({lang for lang, _ in rows})
     rng, chosen, labels = np.random.default_rng(seed), [], []

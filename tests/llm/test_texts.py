@@ -211,3 +211,14 @@ def test_every_number_of_a_long_list_is_found(field):
     for between in ("; ", "\n"):
         text = between.join(numbers)
         assert [text[a:b] for a, _, b in personal_data.find_spans(text, field)[1]] == numbers
+
+
+def test_rare_languages_are_learned(spark):
+    common = {"en": "the house of the old man was on the hill and ", "de": "das Haus des alten Mannes war auf dem Berg und "}
+    rows = [(i, text * 2, lang, "s") for i in range(1500) for lang, text in common.items()]
+    rows += [(5000 + i, "talo oli vanhan miehen ja se seisoi kukkulalla " * 2, "fi", "s") for i in range(3)]
+    docs = table(spark, rows)
+    tagger = language.train(docs, sampled=60)
+    assert tagger.languages == ["de", "en", "fi"]
+    found = language.identify(docs.where("doc_id >= 5000 OR doc_id < 5"), tagger).groupBy("lang_pred").count().collect()
+    assert {r["lang_pred"]: r["count"] for r in found} == {"de": 5, "en": 5, "fi": 3}
