@@ -84,7 +84,22 @@ def fit_forest(rows: DataFrame, trees: int, cells: int, sampled: int, seed: int
     return Forest(matrix(sample["embedding"]), trees, max(64, -(-len(sample) // cells)), seed) if len(sample) else None
 
 
-def nearest(vectors: DataFrame, k: int = 10, trees: int = 6, cells: int = 64, visits: int = 72, sampled: int = 50_000, block: int = 2048) -> DataFrame:
+def in_blocks(members: DataFrame, queries: DataFrame, block: int, queries_each: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``part`` and ``asked``, so that each member of a leaf meets each of its queries once.
+
+    Groups by ``leaf``, ``part`` and ``asked`` hold about ``block`` members and ``queries_each`` queries at most.
+    """
+    count = lambda rows, each, name: F.broadcast(rows.groupBy("leaf").agg(F.ceil(F.count("*") / each).alias(name)))  # a row for each leaf
+    sizes = count(members, block, "parts"), count(queries, queries_each, "blocks")
+    place = lambda of: F.pmod(F.xxhash64("vec_id"), F.col(of))
+    every = lambda of: F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
+    sized = lambda rows: rows.join(sizes[0], "leaf").join(sizes[1], "leaf")
+    members = sized(members).withColumn("part", place("parts")).withColumn("asked", every("blocks"))
+    queries = sized(queries).withColumn("part", every("parts")).withColumn("asked", place("blocks"))
+    return members.drop("parts", "blocks"), queries.drop("parts", "blocks")
+
+
+def nearest(vectors: DataFrame, k: int = 10, trees: int = 6, cells: int = 64, visits: int = 72, sampled: int = 50_000, block: int = 2048, queries_each: int = 2048) -> DataFrame:
     """About the ``k`` nearest other rows of each query by Euclidean distance.
 
     ``vectors`` needs ``vec_id`` and ``embedding``; further columns are
@@ -99,7 +114,9 @@ def nearest(vectors: DataFrame, k: int = 10, trees: int = 6, cells: int = 64, vi
     half of the rows; clustered vectors allow more cells.
 
     A leaf of more than ``block`` rows, as many equal vectors make it, is read
-    in parts; none of its rows is left out.  Where the leaves reached hold
+    in parts; none of its rows is left out.  The queries that reach a leaf are
+    dealt into blocks of about ``queries_each``, so no task holds more than one
+    part and one block, whatever the number of either.  Where the leaves reached hold
     fewer than ``k`` other rows, a query gets these.
     """
     answer = "query_id long, rank int, vec_id long, score double"
@@ -123,10 +140,8 @@ def nearest(vectors: DataFrame, k: int = 10, trees: int = 6, cells: int = 64, vi
     schema = "vec_id long, embedding array<double>, leaf long"
     rows = rows.withColumn("embedding", F.col("embedding").cast("array<double>"))
     members = reliable_checkpoint(rows.mapInPandas(dealt, schema))
-    parts = F.broadcast(members.groupBy("leaf").agg(F.ceil(F.count("*") / block).alias("parts")))  # a row for each leaf of the forest
-    members = members.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts"))).drop("parts")
-    queries = rows.where(F.col("vec_id") % EVERY == 0).mapInPandas(walked, schema)
-    queries = queries.join(parts, "leaf").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    queries = reliable_checkpoint(rows.where(F.col("vec_id") % EVERY == 0).mapInPandas(walked, schema))
+    members, queries = in_blocks(members, queries, block, queries_each)
 
     def ranked_leaf(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if own.empty or asked.empty:
@@ -138,7 +153,7 @@ def nearest(vectors: DataFrame, k: int = 10, trees: int = 6, cells: int = 64, vi
         best = best_of_each(query, (score, ids[vector]), k)
         return pd.DataFrame({"query_id": names[query[best]], "vec_id": ids[vector[best]], "score": score[best]})
 
-    keys = ("leaf", "part")
+    keys = ("leaf", "part", "asked")
     found = members.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(ranked_leaf, "query_id long, vec_id long, score double")
     return ranked(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), F.asc("score"), k)
 

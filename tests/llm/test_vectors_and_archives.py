@@ -57,3 +57,19 @@ def test_audit_finds_the_damage_only(spark):
     assert found == {("f1", 7000, "changed"), ("f2", 50_000, "missing"), ("f9", 0, "added")}
     assert fixity.audit_replicas(left, left, span=2048).count() == 0
     assert fixity.audit_replicas(left.limit(0), right.limit(0)).count() == 0
+
+
+def test_queries_of_a_leaf_are_dealt_into_blocks(spark):
+    members, queries = (spark.range(n).selectExpr("id AS vec_id", "0L AS leaf") for n in (1000, 3000))
+    members, queries = neighbours.in_blocks(members, queries, 100, 200)
+    keys = ["leaf", "part", "asked"]
+    for rows, most in ((members, 200), (queries, 400)):
+        assert rows.groupBy(*keys).count().agg({"count": "max"}).first()[0] <= most
+    pairs = members.withColumnRenamed("vec_id", "other").join(queries, keys)
+    assert pairs.count() == pairs.select("vec_id", "other").distinct().count() == 3_000_000
+
+
+def test_blocks_of_queries_change_no_answer(vectors):
+    table, _ = vectors
+    whole, parted = (neighbours.nearest(table, queries_each=n).collect() for n in (2048, 2))
+    assert sorted(whole) == sorted(parted)
