@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restartcast.llm.graph import components
-from restartcast.session import reliable_checkpoint
+from restartcast.session import output_folder, reliable_checkpoint
 
 BYTES = 8
 
@@ -50,14 +50,14 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > runs, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle: int = 3, key: str = "doc_id") -> DataFrame:
+    """The long column ``key`` and ``fingerprint`` (long) of every row of ``docs``."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "fingerprint": np.array([fingerprint(t, shingle) for t in b["text"]], np.int64)})
+            yield pd.DataFrame({key: b[key], "fingerprint": np.array([fingerprint(t, shingle) for t in b["text"]], np.int64)})
 
-    return docs.select("doc_id", "text").mapInPandas(hashed, "doc_id long, fingerprint long")
+    return docs.select(key, "text").mapInPandas(hashed, f"`{key}` long, fingerprint long")
 
 
 def _byte(position: int) -> Column:
@@ -149,6 +149,13 @@ def near_links(prints: DataFrame, distance: int = 3, longest: int = 20_000) -> D
     return lists.mapInPandas(search, "a long, b long")
 
 
+def _with_components(prints: DataFrame, distance: int, longest: int) -> DataFrame:
+    """``prints``, one row for each ``fingerprint``, with the ``component`` that near fingerprints share."""
+    linked = components(near_links(prints.select("fingerprint"), distance, longest))
+    members = prints.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return members.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, longest: int = 20_000) -> DataFrame:
     """Fingerprint and group of every document.
 
@@ -161,9 +168,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, longes
     """
     hashed = reliable_checkpoint(fingerprints(docs, shingle))
     prints = reliable_checkpoint(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    linked = components(near_links(prints.select("fingerprint"), distance, longest))
-    members = prints.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
+    members = _with_components(prints, distance, longest)
     named = members.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = reliable_checkpoint(members.join(named, "component").select("fingerprint", "component_id"))
     return hashed.join(groups, "fingerprint").select(
@@ -171,13 +176,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, longes
     )
 
 
-def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with only the document of smallest ``doc_id`` of each near-duplicate group, all columns kept.
+def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3, longest: int = 20_000) -> DataFrame:
+    """``docs`` with exactly one row of each near-duplicate group, all columns kept.
 
-    Rows that repeat this ``doc_id`` all stay.
+    It is the row of smallest ``doc_id``, null last; of rows that repeat this
+    ``doc_id``, one stays.  Rows are numbered once and written to the shared
+    checkpoint folder, so that a number always means the same row.
     """
-    kept = near_duplicates(docs, shingle, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    numbered = output_folder(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(numbered)
+    rows = docs.sparkSession.read.parquet(numbered)
+    hashed = reliable_checkpoint(fingerprints(rows, shingle, "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    prints = reliable_checkpoint(hashed.join(rows.select("_row", "doc_id"), "_row").groupBy("fingerprint").agg(first))
+    kept = _with_components(prints, distance, longest).groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(kept.select(F.col("first._row").alias("_row")), "_row", "left_semi").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -222,3 +222,12 @@ def test_rare_languages_are_learned(spark):
     assert tagger.languages == ["de", "en", "fi"]
     found = language.identify(docs.where("doc_id >= 5000 OR doc_id < 5"), tagger).groupBy("lang_pred").count().collect()
     assert {r["lang_pred"]: r["count"] for r in found} == {"de": 5, "en": 5, "fi": 3}
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = np.random.default_rng(1)
+    a, b, c, d = (" ".join(rng.choice([f"w{k}" for k in range(300)], 80)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (3, c), (3, d), (4, d), (None, None), (None, "")]
+    kept = simhash.one_of_each_group(table(spark, [(i, t, None, None) for i, t in rows])).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in kept if r["text"]), key=str) == sorted([(1, a), (None, b), (3, c), (3, d)], key=str)
+    assert len(kept) == 5
