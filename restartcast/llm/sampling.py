@@ -35,7 +35,9 @@ def least_hashed_of_each(docs: DataFrame, label: str, columns: list[str | Column
         shares.append((name, share, min(int(bound * 2**64) - 2**63, 2**63 - 1)))
     if not shares:
         return []
-    limits = docs.sparkSession.createDataFrame(shares, "_label string, _share long, _bound long")
+    # A table of literals; one made from Python rows would start Python workers of its own kind, which then stay.
+    limits = F.inline(F.array(*[F.struct(F.lit(name), F.lit(share).cast("long"), F.lit(bound).cast("long")) for name, share, bound in shares]))
+    limits = docs.sparkSession.range(1).select(limits.alias("_label", "_share", "_bound"))
     place = F.xxhash64(F.lit(seed), "doc_id", "text")
     near = docs.join(F.broadcast(limits), F.col(label) == F.col("_label")).where(place <= F.col("_bound"))
     near = near.select("_label", "_share", place.alias("_place"), F.struct(label, *columns).alias("_row"))
