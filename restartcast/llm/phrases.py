@@ -4,12 +4,14 @@ The corpus is dealt into shards that are scanned in turn, again and again.
 Words are counted from the start.  A longer phrase is counted from the shard on
 at which both its parts, without its last and without its first word, have been
 seen often enough, and for one full cycle; so counts of several lengths grow in
-the same scan, and each is exact once its cycle is complete.
-
-Tasks learn which phrases are frequent from a table of fixed size: a hash of the
-phrase points to the scan from which it counts as frequent.  Phrases that share
-a place are counted though they need not be, which costs time but changes no
-result.  The counts themselves stay in Spark tables under the phrases' words.
+the same scan, and each is whole once its cycle is complete.
+
+Most phrases of a corpus occur once or twice, so while they are counted they go
+by a 64-bit hash.  A last scan counts those found frequent by their words, which
+makes the result exact.  Tasks learn which phrases are frequent from a table of
+fixed size: a hash points to the scan from which the phrase counts as frequent.
+Phrases that share a place are counted though they need not be, which costs time
+but changes no result.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restartcast.session import output_folder, reliable_checkpoint
@@ -78,12 +80,13 @@ class Words:
         each = of_word[pairs // len(of_lang)] ^ of_lang[pairs % len(of_lang)] if self.n else np.zeros(0, np.uint64)
         self.hash = each[self.ids] if self.n else each
 
-    def hashes(self, longer: np.ndarray, length: int) -> np.ndarray:
-        """Hash of the phrase of ``length`` words at each position, from that of the phrase one word shorter."""
+    def hashes(self, shorter: np.ndarray | None, length: int) -> np.ndarray:
+        """Hash of the phrase of ``length`` words at each position, from those of the phrases one word shorter."""
         if length == 1:
-            return self.hash
-        mixed = (longer[: self.n - length + 1] ^ (longer[: self.n - length + 1] >> np.uint64(31))) * _MIX
-        return mixed + self.hash[length - 1 :]
+            return self.hash * _MIX
+        head = shorter[: max(0, self.n - length + 1)]
+        mixed = ((head ^ (head >> np.uint64(31))) + self.hash[length - 1 :]) * _MIX
+        return mixed ^ (mixed >> np.uint64(29))
 
     def counts(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """A position of each distinct phrase of ``length`` words among those that start at ``at``, and how many there are."""
@@ -113,8 +116,10 @@ def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield b.slice(start)
 
 
-_COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("place", pa.int32()), ("since", pa.int32()), ("n", pa.int64())])
-_COUNTED_SQL = "lang string, phrase string, words int, place int, since int, n long"
+_HASHED = pa.schema([("phrase", pa.int64()), ("since", pa.int32()), ("words", pa.int32()), ("n", pa.int64())])
+_HASHED_SQL = "phrase long, since int, words int, n long"
+_SPELLED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
+_SPELLED_SQL = "lang string, phrase string, words int, n long"
 
 
 def counted_in(step: int, shards: int, longest: int, frequent: bytes):
@@ -125,31 +130,55 @@ def counted_in(step: int, shards: int, longest: int, frequent: bytes):
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = np.frombuffer(zlib.decompress(frequent), np.uint8)
-        shift = np.uint64(64 - PLACES)
+        table = np.frombuffer(zlib.decompress(frequent), np.uint8)
         for b in _in_pieces(batches):
             words = Words(b.column("text"), b.column("lang"))
-            hashes, whole, known = None, np.ones(words.n, bool), None
+            hashes, together, known = None, np.ones(words.n, bool), None
             for length in range(1, min(longest, words.n) + 1):
                 hashes = words.hashes(hashes, length)
-                places = ((hashes ^ (hashes >> np.uint64(29))) * _MIX) >> shift
-                if length == 1:
-                    began = np.ones(words.n, np.int64)
-                else:
-                    whole = whole[: len(hashes)] & words.joined[length - 2 : length - 2 + len(hashes)]
-                    began = np.where((known[:-1] > 0) & (known[1:] > 0) & whole, np.maximum(known[:-1], known[1:]), 0)
-                known = since[places].astype(np.int64)
-                due = np.flatnonzero((began > 0) & (step < began - 1 + shards))
-                if len(due):
-                    at, n = words.counts(due, length)
-                    lang = words.langs.dictionary.take(pa.array(words.lang[at]))
-                    columns = [lang, words.spelled(at, length), np.full(len(at), length), places[at].astype(np.int64), began[at] - 1, n]
-                    yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, _COUNTED)], schema=_COUNTED)
+                began = np.ones(words.n, np.uint8)
+                if length > 1:
+                    together = together[: len(hashes)] & words.joined[length - 2 : length - 2 + len(hashes)]
+                    began = np.maximum(known[:-1], known[1:]) * ((known[:-1] > 0) & (known[1:] > 0) & together)
+                due = (began > 0) & (step + 1 < began.astype(np.int64) + shards)
+                code, phrase = pd.factorize(hashes[due])
+                since = np.zeros(len(phrase), np.int32)
+                since[code] = began[due] - 1
+                columns = [phrase.view(np.int64), since, np.full(len(phrase), length, np.int32), np.bincount(code, minlength=len(phrase))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=_HASHED)
+                if not together.any():
+                    break
+                known = table[hashes >> np.uint64(64 - PLACES)]
 
     return count
 
 
-def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 3) -> tuple[DataFrame, DataFrame]:
+def spelled_in(longest: int, frequent: bytes):
+    """Exact counts, by their words, of all phrases at marked places, and of all words of a language as the empty phrase."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(zlib.decompress(frequent), np.uint8)
+        for b in _in_pieces(batches):
+            words = Words(b.column("text"), b.column("lang"))
+            langs = words.langs.dictionary
+            yield pa.RecordBatch.from_arrays([langs, pa.array([""] * len(langs)), pa.array(np.zeros(len(langs), np.int32)), pa.array(np.bincount(words.lang, minlength=len(langs)))], schema=_SPELLED)
+            hashes, together = None, np.ones(words.n, bool)
+            for length in range(1, min(longest, words.n) + 1):
+                hashes = words.hashes(hashes, length)
+                if length > 1:
+                    together = together[: len(hashes)] & words.joined[length - 2 : length - 2 + len(hashes)]
+                at, n = words.counts(np.flatnonzero(together & (table[hashes >> np.uint64(64 - PLACES)] > 0)), length)
+                columns = [langs.take(pa.array(words.lang[at])), words.spelled(at, length), pa.array(np.full(len(at), length, np.int32)), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, schema=_SPELLED)
+
+    return count
+
+
+def _packed(table: np.ndarray) -> bytes:
+    return zlib.compress(table.tobytes(), 1)
+
+
+def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 2) -> tuple[DataFrame, DataFrame]:
     """Exact counts of all phrases of up to ``longest`` words that occur ``least`` times or more in a language.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; further columns are
@@ -160,53 +189,41 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards:
     Returns phrases (``lang``, ``phrase``, ``words``, ``n``) and the number of
     all words of each language (``lang``, ``n``).
     """
-    stored = output_folder(docs.sparkSession, "phrase-shards")
+    spark, folder = docs.sparkSession, output_folder(docs.sparkSession, "phrases")
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
     texts = docs.where("text <> ''").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", shard.alias("shard"))
-    texts.write.partitionBy("shard").parquet(stored)
-    texts = docs.sparkSession.read.schema("lang string, text string, shard int").parquet(stored)
+    texts.write.partitionBy("shard").parquet(f"{folder}/shards")
+    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
 
-    since = np.zeros(1 << PLACES, np.uint8)
-    open_, finished, totals, step, newest = None, [], None, 0, 0
+    since, frequent = np.zeros(1 << PLACES, np.uint8), np.zeros(1 << PLACES, np.uint8)
+    open_, step, newest = None, 0, 0
     while step < newest + shards:
         scan = texts.where(F.col("shard") == step % shards).select("lang", "text")
-        counts = scan.mapInArrow(counted_in(step, shards, longest, zlib.compress(since.tobytes(), 1)), _COUNTED_SQL)
+        counts = scan.mapInArrow(counted_in(step, shards, longest, _packed(since)), _HASHED_SQL)
         counts = counts if open_ is None else counts.unionByName(open_)
-        facts = [F.first(c).alias(c) for c in ("words", "place", "since")]
-        counts = reliable_checkpoint(counts.groupBy("lang", "phrase").agg(*facts, F.sum("n").alias("n")))
-        complete = F.col("since") + shards - 1 == step
-        if step == shards - 1:
-            totals = reliable_checkpoint(counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n")))
-        finished.append(reliable_checkpoint(counts.where(complete & (F.col("n") >= least)).select("lang", "phrase", "words", "n")))
+        counts = counts.groupBy("phrase").agg(F.first("since").alias("since"), F.first("words").alias("words"), F.sum("n").alias("n"))
+        complete, reached = F.col("since") + shards - 1 == step, F.col("n") >= least
+        counts.where(~complete | reached).write.parquet(f"{folder}/scan-{step}")
+        counts = spark.read.schema(_HASHED_SQL).parquet(f"{folder}/scan-{step}")
         open_ = counts.where(~complete)
 
-        reached = counts.where((F.col("n") >= least) & (F.col("words") < longest)).select((F.col("place") + 1).cast("long").alias("place"))
-        marks = reached.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
         step += 1
-        if _mark(since, marks.collect(), step):
-            newest = step
-    found = finished[0]
-    for more in finished[1:]:
-        found = found.unionByName(more)
-    return found, totals
-
-
-def _mark(since: np.ndarray, marks: list, step: int) -> bool:
-    """Enter ``step`` at the marked places that are still free; whether there were any."""
-    new = False
-    for part, bits in marks:
-        at = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")) + (part - 1) * 8 * len(bits)
-        free = at[since[at] == 0]
-        since[free] = step + 1
-        new |= len(free) > 0
-    return new
-
-
-def _word(first: int, n: Column | int) -> Column:
-    return F.array_join(F.slice("split", first, n), " ")
-
-
-def collocations(docs: DataFrame, least: int = 30, longest: int = 4, best: int = 2000, shards: int = 3, covered: int = 80) -> DataFrame:
+        place = F.shiftrightunsigned("phrase", 64 - PLACES) + 1
+        marks = counts.where(reached).groupBy((F.col("words") < longest).alias("extends"), F.bitmap_bucket_number(place).alias("part"))
+        for extends, part, bits in marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect():
+            at = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")) + (part - 1) * 8 * len(bits)
+            frequent[at] = 1
+            free = at[since[at] == 0] if extends else at[:0]
+            since[free] = step + 1
+            newest = step if len(free) else newest
+
+    found = texts.select("lang", "text").mapInArrow(spelled_in(longest, _packed(frequent)), _SPELLED_SQL)
+    found = found.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("n").alias("n"))
+    found = reliable_checkpoint(found.where((F.col("n") >= least) | (F.col("words") == 0)))
+    return found.where("words > 0"), found.where("words = 0").select("lang", "n")
+
+
+def collocations(docs: DataFrame, least: int = 30, longest: int = 4, best: int = 2000, shards: int = 2, covered: int = 80) -> DataFrame:
     """Each language's ``best`` phrases of two words and more by how often their parts occur together.
 
     A phrase is cut into two parts where that gives the lowest score, floor of
