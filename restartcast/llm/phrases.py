@@ -35,11 +35,8 @@ PLACES = 24
 PIECE = 4 << 20
 #: Kinds of bytes: part of a word, between words, between pieces of text.
 _INSIDE, _SPACE, _BREAK = range(3)
-_KIND = np.zeros(256, np.uint8)
-_KIND[list(b" \t")] = _SPACE
-_KIND[list(b".,;:!?\n\x0b\x0c\r")] = _BREAK
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+_KIND = bytes(_SPACE if b in b" \t" else _BREAK if b in b".,;:!?\n\x0b\x0c\r" else _INSIDE for b in range(256))
+_BETWEEN = bytes(b for b in range(256) if _KIND[b] != _INSIDE)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,9 +45,9 @@ class Words:
 
     def __init__(self, texts: pa.Array, langs: pa.Array):
         ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+        data = bytes(memoryview(texts.buffers()[2] or b"")[ends[0] : ends[-1]])
         edges = ends - ends[0]
-        kind = _KIND[data]
+        kind = np.frombuffer(data.translate(_KIND), np.uint8)
         inside = kind == _INSIDE
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
@@ -60,25 +57,23 @@ class Words:
         first[begins], last[closes] = inside[begins], inside[closes]
         starts = np.flatnonzero(first)
         self.n = len(starts)
-        breaks = kind == _BREAK
-        run = np.cumsum(breaks, dtype=np.int64)[starts]
-        text = np.searchsorted(edges, starts, side="right") - 1
+        per_text = np.diff(np.searchsorted(starts, edges))
         #: Whether a word and the next one lie in the same piece of text.
-        self.joined = np.append((np.diff(run) == 0) & (np.diff(text) == 0), False)[: self.n]
+        self.joined = np.ones(self.n + 1, bool)
+        self.joined[np.searchsorted(starts, np.flatnonzero(kind == _BREAK))] = False
+        self.joined[np.cumsum(per_text)] = False
+        self.joined = np.append(self.joined[1 : self.n], False)[: self.n]
 
         sizes = np.flatnonzero(last) - starts + 1
+        spelled = data.translate(None, _BETWEEN).lower()  # of bytes, lower() changes A-Z only
         offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        words = pa.Array.from_buffers(pa.string(), self.n, [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[inside]])]).dictionary_encode()
+        words = pa.Array.from_buffers(pa.string(), self.n, [None, pa.py_buffer(offsets), pa.py_buffer(spelled)]).dictionary_encode()
         self.known = words.dictionary
         self.langs = langs.dictionary_encode()
-        number, lang = words.indices.to_numpy().astype(np.int64), self.langs.indices.to_numpy()[text].astype(np.int64)
-        #: Number of the word in its language, and the word itself, at each position.
-        self.ids, pairs = pd.factorize(number * len(self.langs.dictionary) + lang)
-        self.word, self.lang = number, lang
-        of_word = np.array([xxhash.xxh64_intdigest(w) for w in self.known.to_pylist()], np.uint64)
+        self.word, self.lang = words.indices.to_numpy(), np.repeat(self.langs.indices.to_numpy(), per_text)
+        of_word = np.array([xxhash.xxh64_intdigest(w) for w in self.known.to_numpy(zero_copy_only=False)], np.uint64)
         of_lang = np.array([xxhash.xxh64_intdigest(w, 1) for w in self.langs.dictionary.to_pylist()], np.uint64)
-        each = of_word[pairs // len(of_lang)] ^ of_lang[pairs % len(of_lang)] if self.n else np.zeros(0, np.uint64)
-        self.hash = each[self.ids] if self.n else each
+        self.hash = of_word[self.word] ^ of_lang[self.lang]
 
     def hashes(self, shorter: np.ndarray | None, length: int) -> np.ndarray:
         """Hash of the phrase of ``length`` words at each position, from those of the phrases one word shorter."""
@@ -90,9 +85,9 @@ class Words:
 
     def counts(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """A position of each distinct phrase of ``length`` words among those that start at ``at``, and how many there are."""
-        code = self.ids[at]
-        for k in range(1, length):
-            code = pd.factorize(code * (len(self.ids) + 1) + self.ids[at + k])[0]
+        code = self.lang[at].astype(np.int64)
+        for k in range(length):
+            code = pd.factorize(code * len(self.known) + self.word[at + k])[0]
         where = np.zeros(code.max(initial=-1) + 1, np.int64)
         where[code[::-1]] = at[::-1]
         return where, np.bincount(code, minlength=len(where))
