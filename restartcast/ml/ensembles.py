@@ -75,10 +75,17 @@ def fit_groups(train: DataFrame, groups: list[int], models: list, d: int = D) ->
 
 
 def predict_groups(fits: FitSet, models: list, rows: DataFrame, group_col: str = "group") -> DataFrame:
-    """Add one prediction column per model, using the model of the group in ``group_col``."""
+    """Add one prediction column per model, using the model of the group in ``group_col``.
+
+    A model may predict by a column (``predict``) or, like estimators of
+    ``pyspark.ml``, by a whole table (``add_predictions``).
+    """
     out = rows
     for m in models:
-        out = out.withColumn(m.name, fits.predict(m.name, m, out, group_col))
+        if hasattr(m, "add_predictions"):
+            out = m.add_predictions(fits.fitted[m.name], out, group_col)
+        else:
+            out = out.withColumn(m.name, fits.predict(m.name, m, out, group_col))
     return out
 
 

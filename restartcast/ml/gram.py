@@ -220,6 +220,9 @@ def solve_elastic_net(G: np.ndarray, b: np.ndarray, n: float, alpha: float, l1_r
     p = C.shape[0]
     w = np.zeros(p)
     denom = np.diag(C) + l2
+    if l1 == 0:
+        w = np.linalg.lstsq(C + l2 * np.eye(p), c, rcond=None)[0]
+        return np.concatenate([[ybar - mu @ w], w])
 
     def sweep_until(w, t):
         for _ in range(max_sweeps):
