@@ -6,28 +6,29 @@ and then splits the better of the two halves.  Rows are sampled every
 ``bagging_freq`` trees by a seeded hash of their key; each tree sees a seeded
 random subset of features.
 
-The models of a cross-validation or stack don't depend on each other.  While
-the rows are few, each model grows in a task of its own, all at the same time.
-Beyond ``rows_per_partition`` rows, models grow one after the other and every
-tree takes two passes: each task adds up gradient histograms of its rows, these
-are tree-reduced, and the driver chooses the split.  Predictions so far are
-checkpointed to the shared folder every ``checkpoint_every`` rounds, so a lost
-executor repeats only what came after.
+The models of a cross-validation or stack grow together.  Every tree takes two
+passes: gradient histograms of all models are added up, then those of the rows
+left of each model's first split.  Up to ``rows_per_task`` rows, one task adds
+them up for each model; beyond, the rows are spread, all tasks add up the
+histograms of all models in the same passes, and predictions are checkpointed
+to the shared folder every ``checkpoint_every`` rounds, so that a lost executor
+repeats only what came after.  Both ways run the same steps on the same cut
+values, and gradients are rounded so that their sums are exact in any order:
+the trees don't depend on how the rows are spread.
 """
 
 from __future__ import annotations
 
 import pickle
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from restartcast.session import reliable_checkpoint
+from restartcast.session import checkpoint_dir, reliable_checkpoint
 
 _MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -45,7 +46,9 @@ class BoostParams:
     seed: int = 0
     early_stopping_rounds: int | None = None
     checkpoint_every: int = 25
-    rows_per_partition: int = 200_000
+    rows_per_task: int = 200_000
+    bin_sample_rows: int = 200_000  # about so many rows, drawn by a hash of their keys, set the cut values
+    model_rows_per_task: int = 2_000_000  # rows times models in a task once rows are spread
 
 
 @dataclass
@@ -123,12 +126,6 @@ def _list_matrix(batch: pa.RecordBatch, name: str, width: int, dtype) -> np.ndar
     return col.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(col), width)
 
 
-def _list_array(mat: np.ndarray, typ) -> pa.Array:
-    n, w = mat.shape
-    offsets = pa.array(np.arange(0, (n + 1) * w, w, dtype=np.int32))
-    return pa.ListArray.from_arrays(offsets, pa.array(mat.ravel(), type=typ))
-
-
 def _best_split(hist_g: np.ndarray, hist_c: np.ndarray, feats: np.ndarray, min_leaf: int):
     """Best (gain, feature, bin) over histograms [S, B]; None when no valid split."""
     G = hist_g.sum(axis=1, keepdims=True)
@@ -149,55 +146,109 @@ def _best_split(hist_g: np.ndarray, hist_c: np.ndarray, feats: np.ndarray, min_l
     return float(best), int(feats[s]), int(b), float(gl[s, b]), float(cl[s, b]), float(gr[s, b]), float(cr[s, b])
 
 
-def bin_thresholds(rows: DataFrame, d: int, max_bin: int, features: str = "features") -> list[np.ndarray]:
-    """Per feature, sorted distinct cut values from approximate quantiles of training rows."""
-    probs = [k / max_bin for k in range(1, max_bin)]
-    aggs = [F.percentile_approx(F.col(features)[i], probs, 10000).alias(f"q{i}") for i in range(d)]
-    r = rows.agg(*aggs).collect()[0]
-    out = []
-    for i in range(d):
-        q = r[f"q{i}"]
-        out.append(np.unique(np.array([v for v in (q or []) if v is not None], dtype=float)))
-    return out
+def _cut_values(X: np.ndarray, max_bin: int) -> list[np.ndarray]:
+    """Per feature, the distinct values that part the rows into up to ``max_bin`` bins of about equal size."""
+    probs = np.arange(1, max_bin) / max_bin
+    return [np.unique(np.quantile(x, probs, method="inverted_cdf")) for x in X.T]
 
 
 def _bins_of(X: np.ndarray, thresholds: list[np.ndarray]) -> np.ndarray:
-    out = np.empty(X.shape, dtype=np.int32)
+    out = np.empty(X.shape, dtype=np.uint8 if max(map(len, thresholds)) < 256 else np.int32)
     for j, th in enumerate(thresholds):
         out[:, j] = np.searchsorted(th, X[:, j], side="left")
     return out
 
 
-def _local_hist(bins, y, mem, val, Fcur, bagkey, mode, round_no, feats, roots, active, p, B) -> np.ndarray:
-    """Histograms of one task's rows: array [M, 2*S*B + 4] (gradient sums, counts, then metrics)."""
-    M = mem.shape[1]
-    S = len(feats)
-    width = 2 * S * B + 4
-    out = np.zeros((M, width))
-    bag_id = round_no // max(1, p.bagging_freq) if p.bagging_freq > 0 else 0
-    bag = in_bag(bagkey, bag_id, p.seed, p.bagging_fraction)
-    has_y = ~np.isnan(y)
-    for m in range(M):
-        if not active[m]:
+def _unit(largest: float, n: int) -> float:
+    """A power of two: ``n`` multiples of it, each up to ``largest``, add up exactly in doubles."""
+    return 2.0 ** (np.ceil(np.log2(max(largest, 1e-100) * max(n, 1))) - 52)
+
+
+@dataclass
+class _Block:
+    """Rows with what each of M models knows of them."""
+
+    bins: list  # per model: bin of each row and feature
+    y: np.ndarray
+    key: np.ndarray
+    member: np.ndarray  # [rows, M]: trains the model
+    held: np.ndarray  # [rows, M]: its error is tracked
+    scores: np.ndarray  # [rows, M]: prediction so far
+
+    def after(self, rounds: list[list]) -> _Block:
+        """The same rows once the trees of further rounds are added."""
+        if not rounds:
+            return self
+        scores = self.scores.copy()
+        for trees in rounds:
+            for m, tree in enumerate(trees):
+                if tree is not None:
+                    scores[:, m] += _tree_values(self.bins[m], tree)
+        return replace(self, scores=scores)
+
+
+class _RowsHere:
+    """All rows in the memory of this process."""
+
+    fold_every = 1
+
+    def __init__(self, block: _Block):
+        self.block = block
+
+    def total(self, sums) -> np.ndarray:
+        return sums(self.block)
+
+    def fold(self, rounds: list[list]) -> None:
+        self.block = self.block.after(rounds)
+
+
+class _RowsSpread:
+    """Rows in blocks over the tasks of a cluster; only sums reach the driver."""
+
+    def __init__(self, blocks, fold_every: int):
+        self.fold_every = fold_every
+        self._keep(blocks)
+
+    def _keep(self, blocks) -> None:
+        self.blocks = blocks.cache()
+        self.blocks.checkpoint()
+        self.blocks.count()
+
+    def total(self, sums) -> np.ndarray:
+        return self.blocks.map(sums).treeReduce(np.add)
+
+    def fold(self, rounds: list[list]) -> None:
+        old = self.blocks
+        self._keep(old.map(lambda block: block.after(rounds)))
+        old.unpersist()
+
+
+def _histograms(block: _Block, units: np.ndarray, round_no: int, feats: np.ndarray, roots: dict | None, active: np.ndarray, p: BoostParams) -> np.ndarray:
+    """Per model: gradient sums and row counts by feature and bin, then squared errors and counts of both roles.
+
+    With ``roots``, only rows left of each model's first split count, and errors are left out.
+    """
+    S, B = len(feats), p.max_bin
+    out = np.zeros((len(units), 2 * S * B + 4))
+    bag = in_bag(block.key, round_no // p.bagging_freq if p.bagging_freq > 0 else 0, p.seed, p.bagging_fraction)
+    has_y = ~np.isnan(block.y)
+    for m in np.flatnonzero(active):
+        if roots is not None and m not in roots:
             continue
-        r = Fcur[:, m] - y
-        tm = mem[:, m]
-        sel = tm & bag
-        if mode == "child":
-            if m not in roots:
-                continue
-            j1, b1 = roots[m]
-            sel = sel & (bins[:, j1] <= b1)
-        if sel.any():
-            g = r[sel]
-            for s, j in enumerate(feats):
-                bj = bins[sel, j]
-                out[m, s * B : (s + 1) * B] = np.bincount(bj, weights=g, minlength=B)[:B]
-                out[m, S * B + s * B : S * B + (s + 1) * B] = np.bincount(bj, minlength=B)[:B]
-        if mode == "root":
-            rt = r[tm & has_y]
-            rv = r[val[:, m] & has_y]
-            out[m, -4:] = [float(rt @ rt), float(len(rt)), float(rv @ rv), float(len(rv))]
+        bins, gradient = block.bins[m], block.scores[:, m] - block.y
+        rows = block.member[:, m] & bag
+        if roots is not None:
+            feature, cut = roots[m]
+            rows = rows & (bins[:, feature] <= cut)
+        g = np.rint(gradient[rows] / units[m, 0]) * units[m, 0]
+        for s, j in enumerate(feats):
+            own = bins[rows, j]
+            out[m, s * B : (s + 1) * B] = np.bincount(own, weights=g, minlength=B)
+            out[m, (S + s) * B : (S + s + 1) * B] = np.bincount(own, minlength=B)
+        if roots is None:
+            for at, role in ((-4, block.member), (-2, block.held)):
+                r = gradient[role[:, m] & has_y]
+                out[m, at : at + 2 or None] = (np.rint(r * r / units[m, 1]) * units[m, 1]).sum(), len(r)
     return out
 
 
@@ -277,129 +328,100 @@ class _Grower:
         return new
 
 
-def _rdd_train(state: DataFrame, M: int, d: int, B: int, p: BoostParams, has_valid: bool, label: str, member: str) -> _Grower:
-    """Two passes per tree over a cached RDD of NumPy blocks (one block per partition).
-
-    Each pass maps the blocks to histogram arrays and tree-reduces them; the
-    driver decides the splits.  New trees are applied to the blocks lazily in
-    the next pass, and every ``checkpoint_every`` rounds the blocks are
-    rebuilt with the trees folded in and checkpointed to the shared folder.
-    """
+def _grow(rows: _RowsHere | _RowsSpread, units: np.ndarray, trained: np.ndarray, d: int, p: BoostParams, has_valid: bool) -> _Grower:
+    """All rounds of the models in ``trained``, whose histograms ``rows`` adds up wherever the rows are."""
+    grower = _Grower(len(units), d, p.max_bin, p, has_valid)
+    grower.active &= trained
+    pending: list[list] = []
 
-    blocks = state.rdd.mapPartitions(lambda rows: _rows_to_block(rows, d, M, label, member)).cache()
-    blocks.checkpoint()
-    blocks.count()
-    grower = _Grower(M, d, B, p, has_valid)
-    pending: list[list] = [[] for _ in range(M)]
-
-    def run(mode, round_no, feats, roots):
-        pend = [list(x) for x in pending]
-        act = grower.active.copy()
-
-        def one(blk):
-            Fcur = blk["F"].copy()
-            for m in range(M):
-                for t in pend[m]:
-                    Fcur[:, m] += _tree_values(blk["bins"], t)
-            return _local_hist(blk["bins"], blk["y"], blk["mem"], blk["val"], Fcur, blk["bagkey"], mode, round_no, feats, roots, act, p, B)
-
-        mapped = blocks.map(one)
-        if blocks.getNumPartitions() <= 32:
-            return mapped.reduce(lambda a, b: a + b)
-        return mapped.treeReduce(lambda a, b: a + b, depth=2)
+    def total(round_no: int, feats: np.ndarray, roots: dict | None) -> np.ndarray:
+        late, active = list(pending), grower.active.copy()
+        return rows.total(lambda block: _histograms(block.after(late), units, round_no, feats, roots, active, p))
 
     for round_no in range(p.n_trees + 1):
         feats = feature_subset(d, p.feature_fraction, p.seed, round_no)
-        hist = run("root", round_no, feats, {})
-        grower.record(round_no, hist)
-        if round_no == p.n_trees or not grower.active.any():
-            break
-        roots, info = grower.roots(hist, feats)
-        child = run("child", round_no, feats, roots) if roots else np.zeros_like(hist)
-        new = grower.grow(roots, info, child, feats)
-        for m, tree in enumerate(new):
-            if tree is not None:
-                pending[m].append(tree)
-        if (round_no + 1) % p.checkpoint_every == 0:
-            pend = [list(x) for x in pending]
-
-            def fold(blk, pend=pend):
-                out = dict(blk)
-                Fm = blk["F"].copy()
-                for m in range(M):
-                    for t in pend[m]:
-                        Fm[:, m] += _tree_values(blk["bins"], t)
-                out["F"] = Fm
-                return out
-
-            old = blocks
-            blocks = old.map(fold).cache()
-            blocks.checkpoint()
-            blocks.count()
-            old.unpersist()
-            pending = [[] for _ in range(M)]
-    blocks.unpersist()
-    return grower
-
-
-def _rows_to_block(rows, d: int, M: int, label: str, member: str):
-    bins, y, mem, val, Fm, keys = [], [], [], [], [], []
-    for r in rows:
-        bins.append(r["bins"])
-        y.append(np.nan if r[label] is None else r[label])
-        mem.append(r[member])
-        val.append(r["_valid"])
-        Fm.append(r["F"])
-        keys.append(r["_bagkey"])
-    if not bins:
-        return
-    yield {
-        "bins": np.asarray(bins, dtype=np.int32).reshape(len(bins), d),
-        "y": np.asarray(y, dtype=float),
-        "mem": np.asarray(mem, dtype=bool).reshape(len(bins), M),
-        "val": np.asarray(val, dtype=bool).reshape(len(bins), M),
-        "F": np.asarray(Fm, dtype=float).reshape(len(bins), M),
-        "bagkey": np.asarray(keys, dtype=np.int64).view(np.uint64),
-    }
-
-
-def _grow_in_task(X, y, mem, val, bagkey, p: BoostParams, has_valid: bool):
-    """One model from all of its rows: initial score, cut values and the grower with its trees."""
-    probs = np.arange(1, p.max_bin) / p.max_bin
-    thresholds = [np.unique(np.quantile(x, probs, method="inverted_cdf")) for x in X[mem].T]
-    B = max(len(t) for t in thresholds) + 1
-    bins = _bins_of(X, thresholds)
-    init = float(y[mem].mean())
-    scores = np.full((len(y), 1), init)
-    grower = _Grower(1, X.shape[1], B, p, has_valid)
-    for round_no in range(p.n_trees + 1):
-        feats = feature_subset(X.shape[1], p.feature_fraction, p.seed, round_no)
-        hist = lambda mode, roots: _local_hist(bins, y, mem[:, None], val[:, None], scores, bagkey, mode, round_no, feats, roots, grower.active, p, B)
-        whole = hist("root", {})
+        whole = total(round_no, feats, None)
         grower.record(round_no, whole)
         if round_no == p.n_trees or not grower.active.any():
-            break
+            return grower
         roots, info = grower.roots(whole, feats)
-        new = grower.grow(roots, info, hist("child", roots) if roots else None, feats)
-        scores[:, 0] += _tree_values(bins, new[0])
-    return init, thresholds, grower
+        pending.append(grower.grow(roots, info, total(round_no, feats, roots) if roots else None, feats))
+        if len(pending) == rows.fold_every:
+            rows.fold(pending)
+            pending = []
+
 
+def _start(block: _Block, units: np.ndarray) -> np.ndarray:
+    """Per model, the sum of its training labels."""
+    return np.array([(np.rint(block.y[own] / u) * u).sum() for own, u in zip(block.member.T, units[:, 0])])
 
-def _boost_small(rows: DataFrame, n_models: int, p: BoostParams, has_valid: bool) -> BoostResult:
-    """Every model in a task of its own; ``rows`` are few enough for any task (see ``boost``)."""
-    own = rows.select("*", F.posexplode(F.arrays_zip("member", "valid")).alias("model", "role"))
-    own = own.select("model", "features", "label", "key", F.col("role.member").alias("in"), F.col("role.valid").alias("held")).where("in OR held")
+
+def _by_model(rows: DataFrame) -> DataFrame:
+    """A row for each model that trains on it or tracks its error."""
+    own = rows.select("features", "label", "key", F.posexplode(F.arrays_zip("member", "held")).alias("model", "role"))
+    return own.select("model", "features", "label", "key", "role.member", "role.held").where("member OR held")
+
+
+def _matrix(values: pd.Series) -> np.ndarray:
+    return np.stack(values.to_numpy()).astype(float)
+
+
+def _grow_each(rows: DataFrame, units: np.ndarray, counts: np.ndarray, d: int, p: BoostParams, has_valid: bool) -> dict[int, tuple]:
+    """Every model in a task of its own, for rows that fit any task."""
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["key", "label"])
-        mem = pdf["in"].to_numpy(bool)
-        if not mem.any():
+        m = int(pdf["model"].iloc[0])
+        X, member = _matrix(pdf["features"]), pdf["member"].to_numpy(bool)[:, None]
+        if not member.any():
             return pd.DataFrame({"model": [], "fit": []}).astype({"model": "int32"})
-        fit = _grow_in_task(np.stack(pdf["features"].to_numpy()), pdf["label"].to_numpy(float), mem, pdf["held"].to_numpy(bool), pdf["key"].to_numpy(np.int64).view(np.uint64), p, has_valid)
-        return pd.DataFrame({"model": [int(pdf["model"].iloc[0])], "fit": [pickle.dumps(fit)]})
+        cuts = _cut_values(X[member[:, 0]], p.max_bin)
+        block = _Block([_bins_of(X, cuts)], pdf["label"].to_numpy(float), pdf["key"].to_numpy(np.int64).view(np.uint64), member, pdf["held"].to_numpy(bool)[:, None], np.zeros((len(pdf), 1)))
+        init = _start(block, units[[m]]) / counts[m]
+        grower = _grow(_RowsHere(replace(block, scores=block.scores + init)), units[[m]], np.array([True]), d, p, has_valid)
+        return pd.DataFrame({"model": [m], "fit": [pickle.dumps((float(init[0]), cuts, grower))]})
+
+    fits = _by_model(rows).repartition(len(units), "model").groupBy("model").applyInPandas(grow, "model int, fit binary").collect()
+    return {r["model"]: pickle.loads(r["fit"]) for r in fits}
+
 
-    fits = own.repartition(n_models, "model").groupBy("model").applyInPandas(grow, "model int, fit binary").collect()
-    return _joined({r["model"]: pickle.loads(r["fit"]) for r in fits}, n_models)
+def _sampled_cuts(rows: DataFrame, n_rows: int, p: BoostParams) -> dict[int, list[np.ndarray]]:
+    """Cut values of each model from about ``bin_sample_rows`` rows, or from all if they are no more."""
+    share = p.bin_sample_rows / n_rows
+    sample = rows if share >= 1 else rows.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+    def cut(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"model": pdf["model"].iloc[:1], "cuts": [pickle.dumps(_cut_values(_matrix(pdf["features"]), p.max_bin))]})
+
+    own = _by_model(sample).where("member").select("model", "features")
+    return {r["model"]: pickle.loads(r["cuts"]) for r in own.groupBy("model").applyInPandas(cut, "model int, cuts binary").collect()}
+
+
+def _grow_together(rows: DataFrame, n_rows: int, units: np.ndarray, counts: np.ndarray, d: int, p: BoostParams, has_valid: bool) -> tuple:
+    """All models in shared passes over rows that are spread over the cluster."""
+    M = len(units)
+    cuts = _sampled_cuts(rows, n_rows, p)
+    trained = np.array([m in cuts for m in range(M)])
+    thresholds = [cuts.get(m, [np.empty(0)] * d) for m in range(M)]
+
+    def pack(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            X = _list_matrix(batch, "features", d, float)
+            y, key = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("label", "key"))
+            roles = [_list_matrix(batch, c, M, bool) for c in ("member", "held")]
+            block = _Block([_bins_of(X, t) for t in thresholds], y.astype(float), key.astype(np.int64).view(np.uint64), *roles, np.zeros((len(y), M)))
+            yield pa.RecordBatch.from_pydict({"block": pa.array([pickle.dumps(block)], pa.binary())})
+
+    checkpoint_dir(rows.sparkSession)
+    tasks = -(-n_rows * M // p.model_rows_per_task)
+    packed = reliable_checkpoint(rows.repartition(tasks).mapInArrow(pack, "block binary"))
+    blocks = packed.rdd.map(lambda r: pickle.loads(r["block"]))
+    init = blocks.map(lambda block: _start(block, units)).treeReduce(np.add) / np.maximum(counts, 1)
+    spread = _RowsSpread(blocks.map(lambda block: replace(block, scores=block.scores + init)), p.checkpoint_every)
+    grower = _grow(spread, units, trained, d, p, has_valid)
+    spread.blocks.unpersist()
+    return init, thresholds, grower
 
 
 def _joined(fits: dict[int, tuple], n_models: int) -> BoostResult:
@@ -430,87 +452,24 @@ def boost(
     """Fit ``n_models`` boosted models; ``member[m]`` marks model m's training rows.
 
     ``valid[m]`` (optional) marks rows whose squared error is tracked per round
-    for early stopping and learning curves.  A model's bins come from its own
-    training rows alone.
-
-    Up to ``rows_per_partition`` rows, each model grows in a task of its own.
-    Beyond, the models grow one after the other, each by histograms that all
-    tasks add up.
+    for early stopping and learning curves.  A model depends on its own
+    training rows alone, and on the tracked ones for when to stop.  A model
+    without training rows predicts 0.
     """
-    if rows.count() <= params.rows_per_partition:
-        small = rows.select(
-            F.col(features).alias("features"), F.col(label).cast("double").alias("label"), F.xxhash64(*keys).alias("key"),
-            F.col(member).alias("member"), (F.col(valid) if valid else F.array_repeat(F.lit(False), n_models)).alias("valid"),
-        )
-        return _boost_small(small, n_models, params, valid is not None)
-    fits = {}
-    for m in range(n_models):
-        own = rows.withColumn(member, F.array(F.col(member)[m]))
-        own = own.withColumn(valid, F.array(F.col(valid)[m])) if valid else own
-        own = own.where(F.col(member)[0] | F.col(valid)[0] if valid else F.col(member)[0])
-        fits[m] = _boost_large(own, keys, params, d, features, label, member, valid)
-    return _joined({m: f for m, f in fits.items() if f}, n_models)
-
-
-def _boost_large(rows: DataFrame, keys: list[str], p: BoostParams, d: int, features: str, label: str, member: str, valid: str | None):
-    """One model by distributed histograms; None without training rows."""
-    M = 1
-    train_rows = rows.where(F.col(member)[0])
-    thresholds = bin_thresholds(train_rows, d, p.max_bin, features)
-    B = max(len(t) for t in thresholds) + 1
-
-    # Initial score: label mean of each model's training rows.
-    sums = rows.select(
-        F.posexplode(F.col(member)).alias("m", "in"), F.col(label).alias("y")
-    ).where("in").groupBy("m").agg(F.sum("y").alias("s"), F.count(F.lit(1)).alias("n")).collect()
-    init = np.zeros(M)
-    if not sums:
-        return None
-    for r in sums:
-        init[r["m"]] = r["s"] / r["n"]
-
-    valid_expr = F.col(valid) if valid else F.array_repeat(F.lit(False), M)
-    n_rows = rows.count()
-    parts = max(1, -(-n_rows // p.rows_per_partition))
-    th = [t.tolist() for t in thresholds]
-
-    def to_bins(batches):
-        for batch in batches:
-            X = _list_matrix(batch, features, d, float)
-            bins = _bins_of(X, [np.asarray(t) for t in th])
-            cols = {k: batch.column(batch.schema.get_field_index(k)) for k in ["_bagkey", label, member, "_valid"]}
-            n = batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [
-                    _list_array(bins.astype(np.int32), pa.int32()),
-                    cols["_bagkey"],
-                    cols[label],
-                    cols[member],
-                    cols["_valid"],
-                    _list_array(np.tile(init, (n, 1)), pa.float64()),
-                ],
-                names=["bins", "_bagkey", label, member, "_valid", "F"],
-            )
-
-    state_schema = T.StructType(
-        [
-            T.StructField("bins", T.ArrayType(T.IntegerType())),
-            T.StructField("_bagkey", T.LongType()),
-            T.StructField(label, T.DoubleType()),
-            T.StructField(member, T.ArrayType(T.BooleanType())),
-            T.StructField("_valid", T.ArrayType(T.BooleanType())),
-            T.StructField("F", T.ArrayType(T.DoubleType())),
-        ]
+    rows = rows.select(
+        F.col(features).alias("features"), F.col(label).cast("double").alias("label"), F.xxhash64(*keys).alias("key"),
+        F.col(member).alias("member"), (F.col(valid) if valid else F.array_repeat(F.lit(False), n_models)).alias("held"),
     )
-    base = rows.select(
-        F.xxhash64(*[F.col(k) for k in keys]).alias("_bagkey"),
-        F.col(features),
-        F.col(label).cast("double").alias(label),
-        F.col(member),
-        valid_expr.alias("_valid"),
-    ).repartition(parts)
-    state = reliable_checkpoint(base.mapInArrow(to_bins, state_schema))
-    return float(init[0]), thresholds, _rdd_train(state, M, d, B, p, valid is not None, label, member)
+    own = [F.when(F.col("member")[m], F.abs("label")) for m in range(n_models)]
+    n_rows, *stats = rows.agg(F.count(F.lit(1)), *[F.count(x) for x in own], *[F.max(x) for x in own]).first()
+    counts, largest = np.array(stats[:n_models]), [v or 0.0 for v in stats[n_models:]]
+    # Room for errors of four times the largest label, and for their squares.
+    units = np.array([(_unit(4 * v, n), _unit(16 * v * v, n)) for v, n in zip(largest, counts)])
+    if n_rows <= params.rows_per_task:
+        return _joined(_grow_each(rows, units, counts, d, params, valid is not None), n_models)
+    init, thresholds, grower = _grow_together(rows, n_rows, units, counts, d, params, valid is not None)
+    best = grower.best_round if valid else np.array([len(t) for t in grower.trees])
+    return BoostResult(init, thresholds, grower.trees, grower.train_l2, grower.valid_l2, best)
 
 
 def tree_arrays(result: BoostResult, m: int):

@@ -33,11 +33,35 @@ def test_trees_fit_and_ignore_held_out_rows(spark):
     assert other.trees[1] != fit.trees[1]
 
 
-def test_both_ways_of_growing_agree(spark):
+def test_trees_do_not_depend_on_how_rows_are_spread(spark):
     X, y, held = _sample()
     rows = _rows(spark, X, y, held)
-    one = boost(rows, ["id"], 2, replace(PARAMS, n_trees=4), d=3)
-    many = boost(rows, ["id"], 2, replace(PARAMS, n_trees=4, rows_per_partition=50, checkpoint_every=2), d=3)
-    for m in range(2):
-        a, b = (predict_raw(X, f.init[m], tree_arrays(f, m)) for f in (one, many))
-        assert np.allclose(a, b)
+    params = replace(PARAMS, n_trees=5, checkpoint_every=2, early_stopping_rounds=2)
+    one = boost(rows, ["id"], 2, params, d=3, valid="valid")
+    for model_rows in (60, 1000):
+        many = boost(rows, ["id"], 2, replace(params, rows_per_task=50, model_rows_per_task=model_rows), d=3, valid="valid")
+        assert many.trees == one.trees
+        assert list(many.init) == list(one.init)
+        assert list(many.best_round) == list(one.best_round)
+        assert np.array_equal(np.array(many.valid_l2), np.array(one.valid_l2), equal_nan=True)
+
+
+def test_first_split_is_the_best_of_all(spark):
+    X, y, held = _sample()
+    fit = boost(_rows(spark, X, y, held), ["id"], 2, replace(PARAMS, n_trees=1, num_leaves=2, bagging_fraction=1.0), d=3)
+    errors = {}
+    for j in range(3):
+        for cut in np.unique(X[:, j])[:-1]:
+            sides = y[X[:, j] <= cut], y[X[:, j] > cut]
+            if min(map(len, sides)) >= PARAMS.min_data_in_leaf:
+                errors[j, cut] = sum(((s - s.mean()) ** 2).sum() for s in sides)
+    feature, at = fit.trees[1][0][:2]
+    assert np.isclose(errors[feature, fit.thresholds[1][feature][at]], min(errors.values()))
+
+
+def test_a_model_without_rows_has_no_trees(spark):
+    rows = spark.createDataFrame([(i, [float(i % 7)], float(i % 7), [True, False]) for i in range(40)], "id long, features array<double>, label double, member array<boolean>")
+    for most in (100, 10):
+        fit = boost(rows, ["id"], 2, replace(PARAMS, n_trees=2, rows_per_task=most), d=1)
+        assert [len(t) for t in fit.trees] == [2, 0]
+        assert fit.init[1] == 0
