@@ -190,8 +190,15 @@ def _active_set_search(H: np.ndarray, c: np.ndarray, l1: float) -> tuple[np.ndar
                 return w, True
             signs[j] = np.sign(slope[j])
         at = np.flatnonzero(signs)
+        active, goal = H[np.ix_(at, at)], c[at] - l1 * signs[at]
         end = np.zeros_like(w)
-        end[at] = np.linalg.lstsq(H[np.ix_(at, at)], c[at] - l1 * signs[at], rcond=None)[0]
+        end[at] = np.linalg.lstsq(active, goal, rcond=1e-12)[0]
+        left = goal - active @ end[at]
+        falling = left * w[at] < 0
+        if np.abs(left).max() > 100 * slack and falling.any():
+            # Dependent variables have no minimum with these signs: the value falls until one of them turns zero.
+            end = w.copy()
+            end[at] += left * 2 * np.abs(w[at][falling] / left[falling]).min()
         crossing = np.flatnonzero(w * end < 0)
         steps = w[crossing] / (w[crossing] - end[crossing])
         points = np.vstack([end, w + steps[:, None] * (end - w)])
@@ -209,7 +216,8 @@ def solve_elastic_net(G: np.ndarray, b: np.ndarray, n: float, alpha: float, l1_r
     ``G`` and ``b`` are moments of the design ``[1, z]``.  An active-set search
     on the centred covariance ends at the exact minimum.  Where rounding keeps
     it from that, coordinate descent goes on from its point, with exact solves
-    on the support.  Returns ``[intercept, w]``.
+    on the support.  Returns ``[intercept, w]``; raises RuntimeError if that
+    doesn't meet the conditions of a minimum either.
     """
     mu = G[0, 1:] / n
     ybar = b[0] / n
@@ -273,6 +281,10 @@ def solve_elastic_net(G: np.ndarray, b: np.ndarray, n: float, alpha: float, l1_r
         if ok:
             w = cand
             break
+    slope = c - C @ w - l2 * w
+    off = np.where(w == 0, np.abs(slope) - l1, np.abs(slope - l1 * np.sign(w))).max()
+    if not off <= 1e-4 * l1:
+        raise RuntimeError(f"the penalised fit did not converge: a slope is off by {off:.3g}, against a penalty of {l1:.3g}")
     intercept = ybar - mu @ w
     return np.concatenate([[intercept], w])
 

@@ -16,7 +16,7 @@ one plan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -37,7 +37,7 @@ from restartcast.functions.columns import row_min
 from restartcast.operators.repair import repair_markers
 from restartcast.operators.sequence import DEFAULT_BLOCK_ROWS, DEFAULT_CHUNK_ROWS
 from restartcast.operators.sizing import DEFAULT_BROADCAST_ROWS
-from restartcast.schema import DEFAULT_CUTOFF, FEATURES, SCORE, TRAIN
+from restartcast.schema import DATE, DEFAULT_CUTOFF, EVENT_KIND, FEATURES, FLAG, KIND, SCORE, TARGET, TRAIN
 from restartcast.sources.panel import PanelTables, with_source
 
 EVENT_KEYS = ["source", "line_no", "unit_id", "reading_date"]
@@ -86,7 +86,7 @@ class FeatureJob:
 
     @cached_property
     def event_table(self) -> DataFrame:
-        """One row per event: keys, split, the 42 model features, log label and target."""
+        """One row per event: keys, split, the 42 model features, log label, target and the previous kept target."""
         ev = with_padded(self.events, {"var1": STAT_DEPTH, "log_target": 15})
         v1_pad = padded_cols("var1", STAT_DEPTH)
         lt_pad = padded_cols("log_target", 15)
@@ -109,18 +109,32 @@ class FeatureJob:
             safe_div(lv1, F.col("log_var1_lag1")).alias("log_var1_over_1"),
             log1p_guarded("target").alias("log_label"),
             F.col("target"),
+            F.col("target_lag1"),
         ]
         return ev.select(*cols)
 
     @cached_property
     def features(self) -> DataFrame:
         """One row per event with its 42 model features and log label."""
-        return self.event_table.drop("target")
+        return self.event_table.drop("target", "target_lag1")
 
     @cached_property
     def feature_matrix(self) -> DataFrame:
         return assemble_features(self.event_table)
 
+    def as_of(self, cutoff: str, until: str) -> FeatureJob:
+        """The job as it would have run at ``cutoff``, over rows dated before ``until``.
+
+        From the cutoff on, outputs on the restarts to forecast are hidden: they read 0, as in a scoring panel.
+        """
+        hidden = (F.col(DATE) >= F.lit(cutoff).cast("date")) & (F.col(FLAG) == 1) & (F.col(KIND) == EVENT_KIND)
+
+        def view(panel: DataFrame) -> DataFrame:
+            return panel.where(F.col(DATE) < F.lit(until).cast("date")).withColumn(TARGET, F.when(hidden, 0.0).otherwise(F.col(TARGET)))
+
+        tables = PanelTables(view(self.repaired), view(self.tables.score), self.tables.fixes)
+        return replace(self, tables=tables, cutoff=cutoff, repair=False)
+
 
 def assemble_features(features: DataFrame) -> DataFrame:
     """The 42 features as one ordered ``array<double>``, the label and the fit flag.
@@ -143,4 +157,5 @@ def assemble_features(features: DataFrame) -> DataFrame:
         complete.alias("complete"),
         F.col("log_label"),
         F.col("target"),
+        F.col("target_lag1"),
     )

@@ -36,7 +36,7 @@ OUTER_SEED = 156
 _MEMO: dict = {}
 
 
-def _memo(spark: SparkSession, folder: str, name: str, build):
+def memo(spark: SparkSession, folder: str, name: str, build):
     key, version = (id(spark), folder, name), tables_version(spark, folder)
     if key not in _MEMO or _MEMO[key][0] != version:
         _MEMO[key] = version, build()
@@ -61,7 +61,7 @@ def training_rows(spark: SparkSession, folder: str) -> DataFrame:
         t = fm.where(F.col("complete") & (F.col("split") == "train")).select(*KEYS, "features", "label", "target")
         return reliable_checkpoint(t)
 
-    return _memo(spark, folder, "train", build)
+    return memo(spark, folder, "train", build)
 
 
 def complete_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def complete_rows(spark: SparkSession, folder: str) -> DataFrame:
         fm = scored_rows(spark, folder)
         return reliable_checkpoint(fm.where("complete").select(*KEYS, "split", "features", "label", "target"))
 
-    return _memo(spark, folder, "complete", build)
+    return memo(spark, folder, "complete", build)
 
 
 def left_out_count(spark: SparkSession, folder: str) -> int:
@@ -106,11 +106,11 @@ def scaled_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contiguous_folds(spark: SparkSession, folder: str) -> DataFrame:
-    return _memo(spark, folder, "cfolds", lambda: reliable_checkpoint(kfold_contiguous(training_rows(spark, folder), K)))
+    return memo(spark, folder, "cfolds", lambda: reliable_checkpoint(kfold_contiguous(training_rows(spark, folder), K)))
 
 
 def shuffled_folds(spark: SparkSession, folder: str) -> DataFrame:
-    return _memo(
+    return memo(
         spark, folder, "sfolds", lambda: reliable_checkpoint(kfold_shuffled(training_rows(spark, folder), K, OUTER_SEED))
     )
 
@@ -140,7 +140,7 @@ def _fit_all(spark, folder, model):
     def build():
         return E.fit_groups(_all_rows(spark, folder), [_ALL], [model])
 
-    return _memo(spark, folder, f"all:{model.name}", build)
+    return memo(spark, folder, f"all:{model.name}", build)
 
 
 def _coefficients(spark, folder, model) -> DataFrame:
@@ -209,7 +209,7 @@ def _cv_fits(spark, folder, models, tag):
         tr = contiguous_folds(spark, folder).withColumn("sets", E.cv_sets("fold", K))
         return E.fit_groups(tr, list(range(K)), models)
 
-    return _memo(spark, folder, f"cv:{tag}", build)
+    return memo(spark, folder, f"cv:{tag}", build)
 
 
 def _cv_predictions(spark, folder, models, tag) -> DataFrame:
@@ -285,21 +285,19 @@ def _stack_layout(spark, folder, nested: bool) -> DataFrame:
     return reliable_checkpoint(out)
 
 
-def _groups(scopes: list[int]) -> list[int]:
+def fold_groups(scopes: list[int]) -> list[int]:
     return [s * 10 + i for s in scopes for i in range(K)]
 
 
-def _joint_fits(spark, folder):
-    """One fit of every base-model group a run needs, in shared passes.
+def joint_rows(spark, folder):
+    """Training events with the ``sets`` of every base-model group a run needs, and the groups.
 
     Groups: nested stack (outer fold o, inner fold i: o*10 + i), final stack
     (90..94), contiguous cross-validation (100..104) and all training events
-    (200).  The passes over the rows are shared by all groups.
-    Returns ``(models, fits, [nested layout, final layout])``.
+    (200).  Returns ``(rows, groups, [nested layout, final layout])``.
     """
 
     def build():
-        models = E.base_models(boost_params())
         train = training_rows(spark, folder)
         layouts = [_stack_layout(spark, folder, True), _stack_layout(spark, folder, False)]
         sets = _scope_sets(layouts[0]).unionByName(_scope_sets(layouts[1]))
@@ -309,28 +307,41 @@ def _joint_fits(spark, folder):
         every = train.select(*ROW_KEY, F.array(F.lit(_ALL)).alias("sets"))
         sets = sets.unionByName(cvs).unionByName(every)
         sets = sets.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("sets")).alias("sets"))
-        groups = _groups(list(range(K))) + _groups([_FINAL_SCOPE]) + [100 + f for f in range(K)] + [_ALL]
-        tr = reliable_checkpoint(train.join(sets, ROW_KEY))
-        fits = E.fit_groups(tr, groups, models)
-        return models, fits, layouts
+        groups = fold_groups(list(range(K))) + fold_groups([_FINAL_SCOPE]) + [100 + f for f in range(K)] + [_ALL]
+        return reliable_checkpoint(train.join(sets, ROW_KEY)), groups, layouts
 
-    return _memo(spark, folder, "joint", build)
+    return memo(spark, folder, "joint_rows", build)
 
 
-def _oof(spark, folder, models, fits, layout: DataFrame) -> DataFrame:
+def joint_fits(spark, folder):
+    """One fit of every group of ``joint_rows``, in passes shared by all groups.
+
+    Returns ``(models, fits, [nested layout, final layout])``.
+    """
+
+    def build():
+        models = E.base_models(boost_params())
+        rows, groups, layouts = joint_rows(spark, folder)
+        return models, E.fit_groups(rows, groups, models), layouts
+
+    return memo(spark, folder, "joint", build)
+
+
+def held_out_predictions(spark, folder, models, fits, layout: DataFrame) -> DataFrame:
     rows = training_rows(spark, folder).join(layout, ROW_KEY).withColumn("group", F.col("scope") * 10 + F.col("inner"))
     return E.predict_groups(fits, models, rows)
 
 
-def _meta_fit(oof: DataFrame, scopes: list[int]):
+def fit_meta(oof: DataFrame, scopes: list[int], names: list[str] = E.META_ORDER):
+    """The meta model of each scope's stack, fitted on held-out predictions in the order of ``names``."""
     meta = E.meta_model()
     rows = oof.select(
-        *ROW_KEY, F.col("scope").alias("group"), F.array(*[F.col(c) for c in E.META_ORDER]).alias("features"), "label"
+        *ROW_KEY, F.col("scope").alias("group"), F.array(*[F.col(c) for c in names]).alias("features"), "label"
     )
-    return meta, meta.fit(rows, scopes, d=len(E.META_ORDER))
+    return meta, meta.fit(rows, scopes, d=len(names))
 
 
-def _meta_features(fits, models, rows: DataFrame) -> DataFrame:
+def mean_predictions(fits, models, rows: DataFrame) -> DataFrame:
     """Per row and scope: each base model's mean log prediction over the scope's fold models."""
     ex = rows.withColumn("inner", F.explode(F.array(*[F.lit(i) for i in range(K)]))).withColumn(
         "group", F.col("scope") * 10 + F.col("inner")
@@ -339,20 +350,20 @@ def _meta_features(fits, models, rows: DataFrame) -> DataFrame:
     return pred.groupBy(*ROW_KEY, "scope").agg(*[F.avg(m.name).alias(m.name) for m in models])
 
 
-def _stack_predict(meta, meta_fitted, meta_rows: DataFrame) -> DataFrame:
-    mr = meta_rows.withColumn("features", F.array(*[F.col(c) for c in E.META_ORDER]))
-    return mr.withColumn("prediction", meta.predict(meta_fitted, mr, "scope", d=len(E.META_ORDER)))
+def stack_predictions(meta, meta_fitted, meta_rows: DataFrame, names: list[str] = E.META_ORDER) -> DataFrame:
+    mr = meta_rows.withColumn("features", F.array(*[F.col(c) for c in names]))
+    return mr.withColumn("prediction", meta.predict(meta_fitted, mr, "scope", d=len(names)))
 
 
 def _final_stack(spark, folder):
     def build():
-        models, fits, layouts = _joint_fits(spark, folder)
+        models, fits, layouts = joint_fits(spark, folder)
         layout = layouts[1]
-        oof = reliable_checkpoint(_oof(spark, folder, models, fits, layout))
-        meta, mf = _meta_fit(oof, [_FINAL_SCOPE])
+        oof = reliable_checkpoint(held_out_predictions(spark, folder, models, fits, layout))
+        meta, mf = fit_meta(oof, [_FINAL_SCOPE])
         return models, fits, layout, oof, meta, mf
 
-    return _memo(spark, folder, "final_stack", build)
+    return memo(spark, folder, "final_stack", build)
 
 
 def oof_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,10 +383,10 @@ def _scoring_meta(spark, folder):
     def build():
         models, fits, layout, oof, meta, mf = _final_stack(spark, folder)
         rows = complete_rows(spark, folder).withColumn("scope", F.lit(_FINAL_SCOPE))
-        mfeat = _meta_features(fits, models, rows.select(*ROW_KEY, "scope", "features"))
+        mfeat = mean_predictions(fits, models, rows.select(*ROW_KEY, "scope", "features"))
         return reliable_checkpoint(rows.drop("features").join(mfeat, [*ROW_KEY, "scope"]))
 
-    return _memo(spark, folder, "scoring_meta", build)
+    return memo(spark, folder, "scoring_meta", build)
 
 
 def stack_meta_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,7 +401,7 @@ def stack_meta_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stacked_scores(spark, folder) -> DataFrame:
     models, fits, layout, oof, meta, mf = _final_stack(spark, folder)
-    return _stack_predict(meta, mf, _scoring_meta(spark, folder))
+    return stack_predictions(meta, mf, _scoring_meta(spark, folder))
 
 
 def stacked_ensemble(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,26 +422,30 @@ def stacked_fit_and_score(spark: SparkSession, folder: str) -> DataFrame:
     return tests.join(scores, ROW_KEY, "left").select(*KEYS, "prediction")
 
 
-def _nested_predictions(spark, folder) -> DataFrame:
-    """Held-out log predictions of the stack in each contiguous fold, from inner folds of the other four."""
-    models, fits, layouts = _joint_fits(spark, folder)
-    nested = layouts[0]
-    oof = _oof(spark, folder, models, fits, nested)
-    meta, mf = _meta_fit(oof, list(range(K)))
+def nested_predictions(spark, folder, models=None, fits=None) -> DataFrame:
+    """Held-out log predictions of the stack in each contiguous fold, from inner folds of the other four.
+
+    The stack has the five base models, or ``models`` with their fits of the groups of ``joint_rows``.
+    """
+    nested = joint_rows(spark, folder)[2][0]
+    if models is None:
+        models, fits, _ = joint_fits(spark, folder)
+    names = E.META_ORDER + [m.name for m in models if m.name not in E.META_ORDER]
+    oof = held_out_predictions(spark, folder, models, fits, nested)
+    meta, mf = fit_meta(oof, list(range(K)), names)
     held = contiguous_folds(spark, folder).select(*ROW_KEY, "features", "target", F.col("fold").alias("scope"))
-    mfeat = _meta_features(fits, models, held.select(*ROW_KEY, "scope", "features"))
-    pred = _stack_predict(meta, mf, held.drop("features").join(mfeat, [*ROW_KEY, "scope"]))
-    return pred
+    mfeat = mean_predictions(fits, models, held.select(*ROW_KEY, "scope", "features"))
+    return stack_predictions(meta, mf, held.drop("features").join(mfeat, [*ROW_KEY, "scope"]), names)
 
 
 def stacked_nested_cv_mape(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated MAPE of the whole stack, folds within folds."""
-    p = _nested_predictions(spark, folder).withColumn("p", F.expm1("prediction"))
+    p = nested_predictions(spark, folder).withColumn("p", F.expm1("prediction"))
     return mape(p, "target", "p").select(F.lit("stacked").alias("model"), "mape", "n_used", "n_zero", "n_null")
 
 
 def _leaderboard(spark, folder) -> DataFrame:
-    models, fits, _ = _joint_fits(spark, folder)
+    models, fits, _ = joint_fits(spark, folder)
     held = contiguous_folds(spark, folder).withColumn("group", F.col("fold") + 100)
     cv = E.predict_groups(fits, models, held)
     names = [m.name for m in models]
@@ -439,7 +454,7 @@ def _leaderboard(spark, folder) -> DataFrame:
         mape(cv.withColumn("p", F.expm1(F.col(n))), "target", "p").select(F.lit(n).alias("model"), "mape", "n_used", "n_zero", "n_null")
         for n in [*names, "averaged"]
     ]
-    nested = _nested_predictions(spark, folder).withColumn("p", F.expm1("prediction"))
+    nested = nested_predictions(spark, folder).withColumn("p", F.expm1("prediction"))
     parts.append(mape(nested, "target", "p").select(F.lit("stacked").alias("model"), "mape", "n_used", "n_zero", "n_null"))
     out = parts[0]
     for p in parts[1:]:
@@ -509,7 +524,7 @@ def _early_stopping_fit(spark, folder):
         params = replace(boost_params(), n_trees=EARLY_MAX_TREES, early_stopping_rounds=EARLY_PATIENCE)
         return boost(data, ROW_KEY, K, params, d=D, valid="valid")
 
-    return _memo(spark, folder, "early", build)
+    return memo(spark, folder, "early", build)
 
 
 def boost_early_stopping(spark: SparkSession, folder: str) -> DataFrame:

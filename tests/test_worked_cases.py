@@ -108,7 +108,7 @@ def test_out_of_fold_and_scoring_inputs_of_a_mean_predictor(spark, monkeypatch):
     held = E.predict_groups(fits, [mean], train.withColumn("group", F.col("fold")))
     assert [r["lasso"] for r in held.orderBy("line_no").collect()] == pytest.approx([7, 7, 7, 2, 2])
     new = spark.createDataFrame([("score", 9, 0, [5.0, *zeros])], "source string, line_no long, scope int, features array<double>")
-    assert model_jobs._meta_features(fits, [mean], new).first()["lasso"] == pytest.approx(4.5)
+    assert model_jobs.mean_predictions(fits, [mean], new).first()["lasso"] == pytest.approx(4.5)
 
 
 def test_deliveries_keep_the_feature_table_current(spark, tiny, tmp_path):
