@@ -111,8 +111,9 @@ def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield b.slice(start)
 
 
-_HASHED = pa.schema([("phrase", pa.int64()), ("since", pa.int32()), ("words", pa.int32()), ("n", pa.int64())])
-_HASHED_SQL = "phrase long, since int, words int, n long"
+#: A phrase's number: its hash, but for the last 12 bits, which hold the scan it is counted from (8 bits) and its words (4).
+_HASHED = pa.schema([("phrase", pa.int64()), ("n", pa.int64())])
+_HASHED_SQL = "phrase long, n long"
 _SPELLED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
 _SPELLED_SQL = "lang string, phrase string, words int, n long"
 
@@ -136,10 +137,9 @@ def counted_in(step: int, shards: int, longest: int, frequent: bytes):
                     together = together[: len(hashes)] & words.joined[length - 2 : length - 2 + len(hashes)]
                     began = np.maximum(known[:-1], known[1:]) * ((known[:-1] > 0) & (known[1:] > 0) & together)
                 due = (began > 0) & (step + 1 < began.astype(np.int64) + shards)
-                code, phrase = pd.factorize(hashes[due])
-                since = np.zeros(len(phrase), np.int32)
-                since[code] = began[due] - 1
-                columns = [phrase.view(np.int64), since, np.full(len(phrase), length, np.int32), np.bincount(code, minlength=len(phrase))]
+                since = (began[due] - 1).astype(np.uint64)
+                code, phrase = pd.factorize(hashes[due] >> np.uint64(12) << np.uint64(12) | since << np.uint64(4) | np.uint64(length))
+                columns = [phrase.view(np.int64), np.bincount(code, minlength=len(phrase))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=_HASHED)
                 if not together.any():
                     break
@@ -196,15 +196,16 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards:
         scan = texts.where(F.col("shard") == step % shards).select("lang", "text")
         counts = scan.mapInArrow(counted_in(step, shards, longest, _packed(since)), _HASHED_SQL)
         counts = counts if open_ is None else counts.unionByName(open_)
-        counts = counts.groupBy("phrase").agg(F.first("since").alias("since"), F.first("words").alias("words"), F.sum("n").alias("n"))
-        complete, reached = F.col("since") + shards - 1 == step, F.col("n") >= least
+        counts = counts.groupBy("phrase").agg(F.sum("n").alias("n"))
+        since_scan, size = F.shiftright("phrase", 4).bitwiseAND(F.lit(255)), F.col("phrase").bitwiseAND(F.lit(15))
+        complete, reached = since_scan + shards - 1 == step, F.col("n") >= least
         counts.where(~complete | reached).write.parquet(f"{folder}/scan-{step}")
         counts = spark.read.schema(_HASHED_SQL).parquet(f"{folder}/scan-{step}")
         open_ = counts.where(~complete)
 
         step += 1
         place = F.shiftrightunsigned("phrase", 64 - PLACES) + 1
-        marks = counts.where(reached).groupBy((F.col("words") < longest).alias("extends"), F.bitmap_bucket_number(place).alias("part"))
+        marks = counts.where(reached).groupBy((size < longest).alias("extends"), F.bitmap_bucket_number(place).alias("part"))
         for extends, part, bits in marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect():
             at = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")) + (part - 1) * 8 * len(bits)
             frequent[at] = 1
