@@ -28,6 +28,8 @@ KINDS = ("email", "ip", "card", "phone")
 LONGEST = 9
 #: Longest entity of several atoms in characters.
 WIDEST = 120
+#: Characters of a text that are sampled together.
+LONG = 20_000
 
 _MAIL_TAIL = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _MAIL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -290,11 +292,14 @@ def train(docs: DataFrame, sampled: int = 3000, examples: int = 800, seed: int =
     """A field trained on the patterns' finds in at most ``sampled`` texts of least seeded hash, and on ``examples`` cases of them.
 
     Numbers that no pattern takes for personal data, and dates, amounts and the
-    like put in the place of a find, are examples of plain text.
+    like put in the place of a find, are examples of plain text.  Texts longer
+    than ``LONG`` characters are sampled in parts of that length.
     """
     rng = np.random.default_rng(seed)
-    has_trigger = F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000)
-    rows = least_hashed(docs.where(has_trigger), ["text"], sampled, seed)
+    # A part's first and last word may be cut, so they are left out.
+    parts = F.transform(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{LONG}}}"), F.lit(0)), lambda part: F.regexp_replace(part, r"^\S++|(?<!\S)\S++$", ""))
+    texts = docs.select("doc_id", F.explode(F.when(F.length("text") > LONG, parts).otherwise(F.array("text"))).alias("text"))
+    rows = least_hashed(texts.where(F.col("text").rlike("[0-9@]")), ["text"], sampled, seed)
     found: list[list[tuple]] = [[] for _ in range(len(KINDS) + 1)]
     for (text,) in rows:
         spans = pattern_spans(text)
