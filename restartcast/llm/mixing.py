@@ -1,14 +1,17 @@
 """Mixing sources to target weights by Sainte-Lague apportionment of equal-token blocks.
 
 A source's documents lie on a line of words in seeded order, cut into equal
-blocks.  Sources get whole numbers of blocks by highest quotients, and each
-source takes that many blocks, starting at a seeded one and going round its line
-at most twice.  Documents thus stay whole except at the two ends of a run.
-
-Documents are dealt into shards by a seeded hash, and a source's line runs
-through its shards in turn.  Only the sizes of shards are summed up along it, so
-one source can hold any part of the corpus without meeting in one task, and the
-number of shards has no part in how much is taken.
+blocks.  Sources get whole numbers of blocks by highest quotients.  A shard is a
+stretch of one line; it gets a whole number of its source's blocks, by rounding
+the running total, so that the shards' quotas add up to the source's.  The quota
+takes all blocks of the shard as often as it holds them, and for the rest a run
+of blocks that starts at a seeded one and goes round the shard.  Documents thus
+stay whole except at the ends of runs and shards.
+
+To find their place on the line, documents are dealt into bins by a seeded hash,
+and a source's line runs through its bins in turn.  Only the sizes of bins are
+summed up along it, so one source can hold any part of the corpus without
+meeting in one task.
 
 Only built-in column functions are used; the result depends on the rows and
 the seed alone.
@@ -89,18 +92,28 @@ def block_quotas(parts: DataFrame, block_words: int) -> DataFrame:
     )
 
 
+def shard_quota(quota: Column, blocks: Column, start: Column, end: Column) -> Column:
+    """Whole blocks that a shard gets of its source's ``quota`` beside all its own; the shard is blocks [start, end) of ``blocks``.
+
+    A quota of several times the source's blocks takes every block that often;
+    only the remainder is dealt to the shards, in proportion to their blocks.
+    """
+    until = lambda edge: F.floor((quota % blocks) * edge / blocks + 0.5)
+    return until(end) - until(start)
+
+
 def _with_offsets(parts: DataFrame, together: int = 1024) -> DataFrame:
-    """``parts`` (``shard``, ``source``, ``part_size``) with the words of the source in earlier shards as ``offset``.
+    """``parts`` (``bin``, ``source``, ``part_size``) with the words of the source in earlier bins as ``offset``.
 
-    Runs of ``together`` shards are summed up first, then the parts within each, so no task meets all parts of a source.
+    Runs of ``together`` bins are summed up first, then the parts within each, so no task meets all parts of a source.
     """
-    parts = parts.withColumn("run", F.floor(F.col("shard") / together))
+    parts = parts.withColumn("run", F.floor(F.col("bin") / together))
     before = lambda order, size: F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(size)
     runs = parts.groupBy("run", "source").agg(F.sum("part_size").alias("run_size"))
     runs = runs.withColumn("earlier", before(Window.partitionBy("source").orderBy("run"), "run_size"))
-    parts = parts.withColumn("within", before(Window.partitionBy("run", "source").orderBy("shard"), "part_size"))
+    parts = parts.withColumn("within", before(Window.partitionBy("run", "source").orderBy("bin"), "part_size"))
     return parts.alias("p").join(runs.alias("r"), F.expr("p.run = r.run AND p.source <=> r.source")).select(
-        "p.shard", "p.source", (F.col("earlier") + F.col("within")).alias("offset")
+        "p.bin", "p.source", (F.col("earlier") + F.col("within")).alias("offset")
     )
 
 
@@ -135,42 +148,42 @@ def mix_plan(
     )
     sized = reliable_checkpoint(sized)
     total = sized.agg(F.sum("size")).first()[0] or 0
-    shards = max(1, -(-total // shard_words))
-    sized = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "place"), F.lit(shards)))
+    bins = max(1, -(-total // shard_words))
+    sized = sized.withColumn("bin", F.pmod(F.xxhash64(F.lit(seed), "place"), F.lit(bins)))
 
-    parts = reliable_checkpoint(sized.groupBy("shard", "source").agg(F.sum("size").alias("part_size")))
+    parts = reliable_checkpoint(sized.groupBy("bin", "source").agg(F.sum("size").alias("part_size")))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, share, cap)
     targets = reliable_checkpoint(targets)
     whole_corpus = targets.select(F.lit(0).alias("shard"), "source", F.col("source_size").alias("part_size"), F.col("target").alias("part_target"))
     blocks = F.ceil(F.col("part_size") / block_words)
-    runs = (
-        block_quotas(whole_corpus, block_words)
-        .withColumn("quota", F.least(F.col("quota"), cap * blocks))
-        .withColumn("laps", F.floor(F.col("quota") / blocks).cast("int"))
-        .withColumn("first", F.pmod(F.xxhash64(F.lit(seed), "source"), blocks) * block_words)
-        .withColumn("last", F.col("first") + (F.col("quota") % blocks) * block_words)
-        .select("source", "laps", "first", "last", (blocks * block_words).alias("line"))
-    )
-    runs = targets.alias("t").join(runs.alias("r"), F.expr("t.source <=> r.source"), "left").select("t.*", "r.laps", "r.first", "r.last", "r.line")
-    parts = _with_offsets(parts).alias("p").join(runs.alias("r"), F.expr("p.source <=> r.source")).select(
-        "p.shard", "p.offset", "r.source", "r.source_size", "r.target", "r.laps", "r.first", "r.last", "r.line"
-    )
+    quotas = block_quotas(whole_corpus, block_words).select("source", F.least(F.col("quota"), cap * blocks).alias("quota"), blocks.alias("blocks"))
+    quotas = targets.alias("t").join(quotas.alias("q"), F.expr("t.source <=> q.source"), "left").select("t.*", "q.quota", "q.blocks")
+    parts = _with_offsets(parts).alias("p").join(quotas.alias("q"), F.expr("p.source <=> q.source")).select("p.bin", "p.offset", "q.*")
 
-    line = Window.partitionBy("shard", "source").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line = Window.partitionBy("bin", "source").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = sized.withColumn("within", F.sum("size").over(line) - F.col("size"))
     at = F.col("p.offset") + F.col("d.within")
     whole = F.struct(F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))
-    pieces = F.filter(
-        F.concat(
-            F.array_repeat(whole, F.coalesce("laps", F.lit(0))),
-            F.array(_overlap(F.col("first"), F.col("last")), _overlap(F.lit(0), F.col("last") - F.col("line"))),
-        ),
-        lambda p: p["from"] < p["to"],
-    )
+    shard_blocks = max(1, shard_words // block_words)
+    shard_of = lambda word: F.floor(word / (shard_blocks * block_words))
+
+    def runs_in(shard: Column) -> Column:
+        """The document's words in the run of blocks that a shard takes, which may go on at the shard's start."""
+        start = shard * shard_blocks
+        end = F.least(start + shard_blocks, F.col("blocks"))
+        dealt = shard_quota(F.col("quota"), F.col("blocks"), start, end)
+        first = F.when(dealt < end - start, start + F.pmod(F.xxhash64(F.lit(seed), "source", shard), end - start)).otherwise(start)
+        runs = (first, F.least(first + dealt, end)), (start, first + dealt - (end - start))
+        return F.array(*[_overlap(a * block_words, b * block_words) for a, b in runs])
+
+    shards = F.sequence(shard_of(F.col("at")), shard_of(F.col("at") + F.greatest(F.col("size") - 1, F.lit(0))))
+    laps = F.coalesce(F.floor(F.col("quota") / F.col("blocks")).cast("int"), F.lit(0))
+    taken = F.concat(F.array_repeat(whole, laps), F.coalesce(F.flatten(F.transform(shards, runs_in)), F.array()))
+    pieces = F.filter(taken, lambda p: p["from"] < p["to"])
     return (
         placed.alias("d")
-        .join(parts.alias("p"), F.expr("d.shard = p.shard AND d.source <=> p.source"))
-        .select("d.doc_id", "d.source", "d.size", "d.place", "p.source_size", "p.target", "p.laps", "p.first", "p.last", "p.line", at.alias("at"))
+        .join(parts.alias("p"), F.expr("d.bin = p.bin AND d.source <=> p.source"))
+        .select("d.doc_id", "d.source", "d.size", "d.place", "p.source_size", "p.target", "p.quota", "p.blocks", at.alias("at"))
         .select("doc_id", "source", "size", "place", "source_size", "target", pieces.alias("pieces"))
         .withColumn("taken", F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["to"] - p["from"]))
     )

@@ -105,7 +105,23 @@ def test_mix_meets_targets_however_many_shards(spark):
         plan = mixing.mix_plan(table(spark, rows), shard_words=shard_words).toPandas()
         sources = plan.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
         assert (sources["taken"] - sources["target"]).abs().max() <= 32
-        assert ((plan["taken"] % plan["size"]) > 0).groupby(plan["source"]).sum().max() <= 2
+        # A shard cuts documents at the two ends of its run and at its own ends only.
+        shards = -(-plan.groupby("source")["size"].sum() // (shard_words // 16 * 16))
+        cut = ((plan["taken"] % plan["size"]) > 0).groupby(plan["source"]).sum()
+        assert (cut <= 2 * shards + 2 * (shards - 1)).all()
+        other = mixing.mix_plan(table(spark, rows), shard_words=shard_words, seed=7).toPandas()
+        assert other.groupby("source")["target"].first().equals(sources["target"])
+        assert dict(zip(other["doc_id"], other["taken"])) != dict(zip(plan["doc_id"], plan["taken"]))
+
+
+@pytest.mark.parametrize("length", [1, 7, 64, 1000])
+def test_quotas_of_shards_add_up_to_their_source(spark, length):
+    for blocks, quota in ((1, 2), (65, 13), (640, 639), (641, 1000), (1000, 2000)):
+        start = F.col("id") * length
+        shards = spark.range(-(-blocks // length)).select(start.alias("a"), F.least(start + length, F.lit(blocks)).alias("b"))
+        dealt = shards.select((F.col("b") - F.col("a")).alias("own"), mixing.shard_quota(F.lit(quota), F.lit(blocks), F.col("a"), F.col("b")).alias("n")).collect()
+        assert sum(r["n"] for r in dealt) == quota % blocks
+        assert all(0 <= r["n"] <= r["own"] and abs(r["n"] - r["own"] * (quota % blocks) / blocks) <= 1 for r in dealt)
 
 
 def test_quotas_follow_the_highest_quotients(spark):
@@ -190,6 +206,16 @@ def field(spark):
     return personal_data.train(table(spark, [(i, t, "en", "s") for i, t in enumerate(texts)]))
 
 
+def test_field_learns_from_long_texts_alone(spark):
+    # The addresses and numbers are made up for this test.
+    lines = " ".join(f"we walked on to the next of the houses and wrote to bob{i}@example.org or rang +1 (336) 555-0{100 + i % 800} that day" for i in range(600))
+    long_texts = [f"{i} {lines}" for i in range(4)]
+    assert min(map(len, long_texts)) > 2 * personal_data.LONG
+    field = personal_data.train(table(spark, [(i, t, "en", "s") for i, t in enumerate(long_texts)]), examples=200)
+    assert field.weights.any()
+    assert [k for _, k, _ in personal_data.find_spans("please call 336-555-0142 now", field)[1]] == [3]
+
+
 def test_data_written_for_people_are_found_whole(field):
     # The persons, addresses and numbers are made up for this test.
     written = {
