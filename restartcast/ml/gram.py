@@ -170,27 +170,27 @@ def solve_ridge(G: np.ndarray, b: np.ndarray, alpha: float) -> np.ndarray:
     return z / s
 
 
-def _active_set_search(H: np.ndarray, c: np.ndarray, l1: float) -> tuple[np.ndarray, bool]:
-    """Minimise ``w'Hw/2 - c'w + l1 |w|_1``; True when the optimality conditions hold at the point returned.
+def _active_set_search(H: np.ndarray, c: np.ndarray, l1: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Minimise ``w'Hw/2 - c'w + l1'|w|``, with a penalty for each variable; True when the optimality conditions hold at the point returned.
 
     The variable with the steepest slope joins the active ones.  With signs
     held, their minimum is a linear solve; on the way there the best point is
     kept among the end and the places where a variable turns zero.
     """
     w = np.zeros(len(c))
-    slack = 1e-9 * max(l1, 1e-12 * np.abs(c).max(initial=0.0))
-    value = lambda v: 0.5 * ((v @ H) * v).sum(axis=-1) - v @ c + l1 * np.abs(v).sum(axis=-1)
+    slack = 1e-9 * max(l1.max(initial=0.0), 1e-12 * np.abs(c).max(initial=0.0))
+    value = lambda v: 0.5 * ((v @ H) * v).sum(axis=-1) - v @ c + np.abs(v) @ l1
     for _ in range(100 * len(c)):
         slope = c - H @ w
         signs = np.sign(w)
         if np.all(np.abs(slope - l1 * signs)[signs != 0] <= slack):
-            rest = np.where(signs == 0, np.abs(slope), 0.0)
+            rest = np.where(signs == 0, np.abs(slope) - l1, -np.inf)
             j = int(rest.argmax())
-            if rest[j] <= l1 + slack:
+            if rest[j] <= slack:
                 return w, True
             signs[j] = np.sign(slope[j])
         at = np.flatnonzero(signs)
-        active, goal = H[np.ix_(at, at)], c[at] - l1 * signs[at]
+        active, goal = H[np.ix_(at, at)], c[at] - (l1 * signs)[at]
         end = np.zeros_like(w)
         end[at] = np.linalg.lstsq(active, goal, rcond=1e-12)[0]
         left = goal - active @ end[at]
@@ -274,7 +274,13 @@ def solve_elastic_net(G: np.ndarray, b: np.ndarray, n: float, alpha: float, l1_r
 
     # A loose descent usually finds the support; the exact solve then finishes.
     # Only when it cannot be verified does the descent continue to ``tol``.
-    w, found = _active_set_search(C + l2 * np.eye(p), c, l1)
+    H = C + l2 * np.eye(p)
+    w, found = _active_set_search(H, c, np.full(p, l1))
+    if not found:
+        # Variables of very different spread lose digits, so they are brought to the same one.
+        spread = np.sqrt(np.where(denom > 0, denom, 1.0))
+        scaled, found = _active_set_search(H / np.outer(spread, spread), c / spread, l1 / spread)
+        w = scaled / spread
     for t in () if found else (max(tol, 1e-6), tol):
         w = sweep_until(w, t)
         cand, ok = refine(w.copy())

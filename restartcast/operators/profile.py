@@ -21,11 +21,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from restartcast.operators.percentiles import exact_percentiles
+from restartcast.session import reliable_checkpoint
 
 _PART = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("data", T.BinaryType())])
 _PA_PART = pa.schema([("part", pa.int32()), ("data", pa.binary())])
@@ -242,3 +243,34 @@ def grid_counts(df: DataFrame, a: str, b: str, bins: int) -> DataFrame:
         .groupBy("bin_a", "bin_b")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def distribution_distance(values: DataFrame, parts: int = 100) -> DataFrame:
+    """How far apart two samples of each column lie: ``name``, ``n_old``, ``n_new``, ``distance``, ``n_outside``.
+
+    ``values`` has ``name``, ``x`` (NULLs are left out) and ``is_new``.
+    ``distance`` is the largest difference between the shares of old and new
+    values up to any number; ``n_outside`` counts new values beyond all old ones.
+    Either is NULL where a sample it needs is empty.
+
+    Equal values are counted together.  The distinct values of a column are
+    cut into about ``parts`` ranges, so running sums need no task with all of them.
+    """
+    counts = values.where("x IS NOT NULL").groupBy("name", "x").agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    counts = reliable_checkpoint(counts)
+    cuts = counts.groupBy("name").agg(F.percentile_approx("x", F.array(*[F.lit(k / parts) for k in range(1, parts)]), 100 * parts).alias("cuts"))
+    placed = counts.join(F.broadcast(cuts), "name").select("name", "x", "old", "new", F.size(F.filter("cuts", lambda c: c < F.col("x"))).alias("part"))
+
+    has_old = F.when(F.col("old") > 0, F.col("x"))
+    sums = placed.groupBy("name", "part").agg(F.sum("old").alias("old"), F.sum("new").alias("new"), F.min(has_old).alias("low"), F.max(has_old).alias("high"))
+    column, earlier = Window.partitionBy("name"), Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(
+        "name", "part", F.min("low").over(column).alias("low"), F.max("high").over(column).alias("high"),
+        *[F.sum(c).over(column).alias(f"n_{c}") for c in ("old", "new")],
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("old", "new")],
+    )
+    within = Window.partitionBy("name", "part").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = lambda c: F.try_divide(F.col(f"{c}_before") + F.sum(c).over(within), F.col(f"n_{c}"))
+    outside = F.when((F.col("x") < F.col("low")) | (F.col("x") > F.col("high")), F.col("new")).when(F.col("n_old") > 0, 0)
+    gaps = placed.join(F.broadcast(sums), ["name", "part"]).select("name", "n_old", "n_new", F.abs(share("old") - share("new")).alias("gap"), outside.alias("outside"))
+    return gaps.groupBy("name", "n_old", "n_new").agg(F.max("gap").alias("distance"), F.sum("outside").alias("n_outside"))

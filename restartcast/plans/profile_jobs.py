@@ -88,3 +88,14 @@ def target_lag_pair_density(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the events to forecast differ from the training events, feature by feature."""
+    events = feature_job(spark, folder).features
+    stacked = F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x"), (F.col("split") == "test").alias("is_new")) for c in FEATURES]))
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in FEATURES])).alias("name"))
+    count = lambda c, name: F.coalesce(c, F.lit(0)).cast("bigint").alias(name)
+    return names.join(P.distribution_distance(events.select(stacked)), "name", "left").select(
+        F.col("name").alias("feature"), count("n_old", "n_train"), count("n_new", "n_test"), "distance", "n_outside"
+    )

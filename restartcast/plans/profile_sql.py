@@ -89,3 +89,18 @@ TARGET_LAG_PAIR_DENSITY_SQL = _with(
         for a, b in (("target", "target_1"), ("target_1", "target"), ("target", "target"), ("target_1", "target_1"))
     )
 )
+
+FEATURE_DRIFT_SQL = _with(
+    f"""SELECT n.feature, coalesce(n_train, 0) AS n_train, coalesce(n_test, 0) AS n_test, distance, n_outside
+FROM (SELECT unnest({[*FEATURES]}) AS feature) n LEFT JOIN (
+  SELECT feature, any_value(n_train) AS n_train, any_value(n_test) AS n_test,
+         max(abs(up_train / nullif(n_train, 0) - up_test / nullif(n_test, 0))) AS distance,
+         CASE WHEN any_value(n_train) > 0 THEN count(*) FILTER (split = 'test' AND (v < low OR v > high)) END AS n_outside
+  FROM (SELECT feature, split, v, count(*) FILTER (split = 'train') OVER a AS n_train, count(*) FILTER (split = 'test') OVER a AS n_test,
+               count(*) FILTER (split = 'train') OVER u AS up_train, count(*) FILTER (split = 'test') OVER u AS up_test,
+               min(v) FILTER (split = 'train') OVER a AS low, max(v) FILTER (split = 'train') OVER a AS high
+        FROM (SELECT split, unnest({[*FEATURES]}) AS feature, unnest([{', '.join(f'CAST({c} AS DOUBLE)' for c in FEATURES)}]) AS v FROM feat) WHERE v IS NOT NULL
+        WINDOW a AS (PARTITION BY feature), u AS (PARTITION BY feature ORDER BY v RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+  GROUP BY feature) d ON d.feature = n.feature""",
+    FEATURE_CTES,
+)

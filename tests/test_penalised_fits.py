@@ -32,6 +32,19 @@ def test_no_step_from_the_fit_lowers_its_loss(n, ratio):
         assert min(loss(fit + s) for s in steps) >= loss(fit) - 1e-12
 
 
+def test_variables_of_very_different_spread():
+    for seed in range(20):
+        rng = np.random.default_rng(seed)
+        X = rng.normal(size=(76, 20)) ** 3
+        X[:, 0] = 300 * X[:, 1] ** 2
+        X[:, 2] = np.sqrt(X[:, 0]) + 1e-3 * X[:, 3]
+        y = X[:, 4] + 0.1 * X[:, 2] + rng.normal(size=76)
+        design = np.column_stack([np.ones(76), X])
+        fit = gram.solve_elastic_net(design.T @ design, design.T @ y, 76, 0.0005, 1.0)
+        slope = X.T @ (y - design @ fit) / 76
+        assert np.abs(slope).max() <= 0.0005 * 1.0001
+
+
 def test_a_fit_that_does_not_converge_raises(monkeypatch):
     monkeypatch.setattr(gram, "_active_set_search", lambda H, c, l1: (np.full(len(c), 50.0), False))
     _, _, G, b = _moments(80, 0)

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import pytest
 
-from restartcast.plans import audit_jobs, audit_sql, panel_jobs, panel_sql, profile_jobs, profile_sql
+from restartcast.plans import audit_jobs, audit_sql, outage_jobs, outage_sql, panel_jobs, panel_sql, profile_jobs, profile_sql
 from restartcast.testing import compare_frames, duckdb_frame
 
 
 def _cases():
     out = []
-    for sql_mod, job_mod in ((panel_sql, panel_jobs), (audit_sql, audit_jobs), (profile_sql, profile_jobs)):
+    for sql_mod, job_mod in ((panel_sql, panel_jobs), (audit_sql, audit_jobs), (outage_sql, outage_jobs), (profile_sql, profile_jobs)):
         for const in sorted(vars(sql_mod)):
             if const.endswith("_SQL") and const.isupper():
                 name = const[: -len("_SQL")].lower()
