@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
+from pyspark import RDD
 
 from restartcast.ml.boosting import BoostParams, boost, predict_raw, tree_arrays
 
@@ -65,3 +67,19 @@ def test_a_model_without_rows_has_no_trees(spark):
         fit = boost(rows, ["id"], 2, replace(PARAMS, n_trees=2, rows_per_task=most), d=1)
         assert [len(t) for t in fit.trees] == [2, 0]
         assert fit.init[1] == 0
+
+
+def test_histograms_stay_with_the_tasks(spark, monkeypatch):
+    received = []
+    collect = RDD.collect
+
+    def watched(rdd):
+        found = collect(rdd)
+        received.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", watched)
+    X, y, held = _sample()
+    fit = boost(_rows(spark, X, y, held), ["id"], 2, replace(PARAMS, n_trees=2, rows_per_task=50, model_rows_per_task=60), d=3, valid="valid")
+    assert len(fit.trees[0]) == 2
+    assert received and max(received) < 2000  # one model's histogram of a feature has 4,080 bytes
