@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from restartcast.ml.folds import kfold_contiguous, kfold_shuffled
@@ -99,3 +102,20 @@ def test_mape_skips_zero_and_null_truth(spark):
     r = mape(df).collect()[0]
     assert r["mape"] == pytest.approx(100 * (0.1 + 0.2) / 2)
     assert (r["n_used"], r["n_zero"], r["n_null"]) == (2, 1, 2)
+
+
+def test_driver_receives_weights_not_moments(spark, monkeypatch):
+    received = []
+    collect = RDD.collect
+
+    def watched(rdd):
+        found = collect(rdd)
+        received.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", watched)
+    X = np.random.default_rng(5).normal(size=(60, 20))
+    rows = spark.createDataFrame([(0, x.tolist(), float(x[0])) for x in X], "group int, features array<double>, label double").repartition(6)
+    weights = KernelRidge().fit(rows, [0], 20).models[0][1]
+    assert len(weights) == 231
+    assert received and max(received) < 4 * 8 * 231
