@@ -7,7 +7,7 @@ seen often enough, and for one full cycle; so counts of several lengths grow in
 the same scan, and each is whole once its cycle is complete.
 
 Most phrases of a corpus occur once or twice, so while they are counted they go
-by a 64-bit hash.  A last scan counts those found frequent by their words, which
+by 40 bits of a hash.  A last scan counts those found frequent by their words, which
 makes the result exact.  Tasks learn which phrases are frequent from a table of
 fixed size: a hash points to the scan from which the phrase counts as frequent.
 Phrases that share a place are counted though they need not be, which costs time
@@ -111,7 +111,9 @@ def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield b.slice(start)
 
 
-#: A phrase's number: its hash, but for the last 12 bits, which hold the scan it is counted from (8 bits) and its words (4).
+#: Binary digits of a hash that are not kept; shorter numbers take less to shuffle, and phrases that share one are told apart in the last scan.
+DROPPED = np.uint64(24)
+#: A phrase's number: its hash, but for the last bits, which hold the scan it is counted from (8 bits) and its words (4).
 _HASHED = pa.schema([("phrase", pa.int64()), ("n", pa.int64())])
 _HASHED_SQL = "phrase long, n long"
 _SPELLED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
@@ -138,7 +140,7 @@ def counted_in(step: int, shards: int, longest: int, frequent: bytes):
                     began = np.maximum(known[:-1], known[1:]) * ((known[:-1] > 0) & (known[1:] > 0) & together)
                 due = (began > 0) & (step + 1 < began.astype(np.int64) + shards)
                 since = (began[due] - 1).astype(np.uint64)
-                code, phrase = pd.factorize(hashes[due] >> np.uint64(12) << np.uint64(12) | since << np.uint64(4) | np.uint64(length))
+                code, phrase = pd.factorize(hashes[due] >> DROPPED << DROPPED | since << np.uint64(4) | np.uint64(length))
                 columns = [phrase.view(np.int64), np.bincount(code, minlength=len(phrase))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=_HASHED)
                 if not together.any():
@@ -182,13 +184,13 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards:
     count, and so do repeated rows.
 
     Returns phrases (``lang``, ``phrase``, ``words``, ``n``) and the number of
-    all words of each language (``lang``, ``n``).
+    all words of each language (``lang``, ``n``).  Each scan reads ``docs``
+    anew, so that no copy of the texts is kept; write them to a table first if
+    they take long to compute.
     """
     spark, folder = docs.sparkSession, output_folder(docs.sparkSession, "phrases")
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
     texts = docs.where("text <> ''").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", shard.alias("shard"))
-    texts.write.partitionBy("shard").parquet(f"{folder}/shards")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
 
     since, frequent = np.zeros(1 << PLACES, np.uint8), np.zeros(1 << PLACES, np.uint8)
     open_, step, newest = None, 0, 0

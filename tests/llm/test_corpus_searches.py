@@ -70,6 +70,13 @@ def test_collocations_do_not_depend_on_places_shared_in_the_table(docs, texts, m
     assert {(r["lang"], r["rank"]): r["a"] for r in got} == {k: v[1] for k, v in expected_collocations(texts, 6, 40).items()}
 
 
+def test_collocations_write_counts_but_no_texts(spark, docs, monkeypatch, tmp_path):
+    monkeypatch.setattr(phrases, "output_folder", lambda spark, name: str(tmp_path / name))
+    phrases.frequent_phrases(docs, least=6)
+    written = list((tmp_path / "phrases").iterdir())
+    assert written and all(spark.read.parquet(str(table)).columns == ["phrase", "n"] for table in written)
+
+
 def test_collocations_of_an_empty_table(docs):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
